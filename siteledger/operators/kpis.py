@@ -99,3 +99,20 @@ def daily_detail(summary: DataFrame, month_names=None) -> DataFrame:
         percent_text("engagement_rate").alias("engagement_text"),
         count_text("conversions").alias("conversions_text"))
         .orderBy("property_id", "position"))
+
+
+def no_data_sites(summary: DataFrame, properties: DataFrame) -> DataFrame:
+    """Sites without any summary row: their dashboard shows no data."""
+    return (properties.select("property_id")
+            .join(summary.select("property_id"), "property_id", "left_anti")
+            .select("property_id"))
+
+
+def dashboard_views(summary: DataFrame, properties: DataFrame
+                    ) -> dict[str, DataFrame]:
+    """Everything one dashboard load shows, from the same summary rows."""
+    return {"readouts": latest_kpis(summary),
+            "sessions_series": sessions_series(summary),
+            "users_series": users_series(summary),
+            "daily_detail": daily_detail(summary),
+            "no_data": no_data_sites(summary, properties)}

@@ -55,8 +55,8 @@ def replace_rows(stored: DataFrame, batch: DataFrame,
     return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def replace_dates_conversions(stored: DataFrame,
-                              parsed: DataFrame) -> DataFrame:
+def replace_dates_conversions(stored: DataFrame, parsed: DataFrame,
+                              responses: DataFrame) -> DataFrame:
     """Opt-in merge where each accepted response is the whole truth for its
     dates.
 
@@ -64,14 +64,14 @@ def replace_dates_conversions(stored: DataFrame,
     each deleting its site's rows in ``date_from..date_to`` and inserting its
     nonzero rows, is equivalent to this set form: for every site and date,
     find the last response covering it; a candidate row (stored, or inserted
-    by any response) survives only if it is not older than that response,
-    and per key the newest survivor wins.  ``parsed`` must carry
-    ``date_from`` and ``date_to`` (see ``accepted_rows``).
+    by any response) survives only if it comes from that last response, and
+    rows of dates no response covers stay as stored.  ``parsed`` holds the
+    typed rows (``parse_conversions``) and ``responses`` every accepted
+    response, empty ones included (``accepted_responses``), since an empty
+    answer still clears its dates.
     """
     _, key, metrics, _ = STORES["conversions"]
     order = F.struct("fetched_at", "response_id")
-    responses = parsed.select("response_id", "fetched_at", "property_id",
-                              "date_from", "date_to").distinct()
     cover = (responses
              .select("property_id",
                      F.explode(F.sequence("date_from", "date_to"))
@@ -90,10 +90,9 @@ def replace_dates_conversions(stored: DataFrame,
                                  "left")
     alive = cand.where(F.col("_cover").isNull()
                        | (F.col("_order").isNotNull()
-                          & (F.col("_order") >= F.col("_cover"))))
+                          & (F.col("_order") == F.col("_cover"))))
     best = alive.groupBy(*key).agg(
-        F.max(F.struct(F.coalesce(F.col("_order.fetched_at"),
-                                  F.lit(None).cast("timestamp")).alias("_f"),
+        F.max(F.struct(F.col("_order.fetched_at").alias("_f"),
                        F.col("_order.response_id").alias("_r"),
                        *metrics, "ingested_at")).alias("_w"))
     return best.select(*key, *[F.col(f"_w.{m}").alias(m) for m in metrics],

@@ -18,7 +18,7 @@ from siteledger.functions import (compact_date, is_compact_date,
                                   is_decimal_text, is_integer_text,
                                   ratio_or_zero, round2_half_even,
                                   truncate_toward_zero)
-from siteledger.sources.responses import decode_report
+from siteledger.sources.responses import decode_report, distinct_responses
 
 INT, FLOAT = "integer", "float"
 
@@ -119,6 +119,22 @@ def accepted_rows(responses: DataFrame, report: str,
         *[_typed_metric(n, k, report).alias(n) for n, k in metrics])
 
 
+def accepted_responses(responses: DataFrame, report: str,
+                       decoded: DataFrame | None = None) -> DataFrame:
+    """Every accepted response of a report, empty answers included.
+
+    One row per response_id with its site, fetch time and requested range.
+    """
+    src = decoded if decoded is not None else decode_report(responses)
+    rejected = (classify(src, report).where(F.col("reason").isNotNull())
+                .select("response_id").distinct())
+    return (distinct_responses(responses)
+            .where(F.col("report") == F.lit(report))
+            .join(rejected, "response_id", "left_anti")
+            .select("response_id", "fetched_at", "property_id", "date_from",
+                    "date_to"))
+
+
 PARSED_COLUMNS = {
     "traffic": ["response_id", "fetched_at", "property_id", "report_date",
                 "source", "medium", "campaign", "device_category", "country",
@@ -136,17 +152,17 @@ PARSED_COLUMNS = {
 }
 
 
-def parse_traffic(responses: DataFrame, decoded=None) -> DataFrame:
+def parse_traffic(responses: DataFrame, decoded=None, keep=()) -> DataFrame:
     """Typed traffic rows: date, five dimensions, five integer and three
     float metrics."""
     return accepted_rows(responses, "traffic", decoded) \
-        .select(*PARSED_COLUMNS["traffic"])
+        .select(*PARSED_COLUMNS["traffic"], *keep)
 
 
-def parse_events(responses: DataFrame, decoded=None) -> DataFrame:
+def parse_events(responses: DataFrame, decoded=None, keep=()) -> DataFrame:
     """Typed events rows: date, event name, event count and users."""
     return accepted_rows(responses, "events", decoded) \
-        .select(*PARSED_COLUMNS["events"])
+        .select(*PARSED_COLUMNS["events"], *keep)
 
 
 def with_page_average(rows: DataFrame) -> DataFrame:
@@ -158,16 +174,16 @@ def with_page_average(rows: DataFrame) -> DataFrame:
                                        F.col("total_users"))))
 
 
-def parse_pages(responses: DataFrame, decoded=None) -> DataFrame:
+def parse_pages(responses: DataFrame, decoded=None, keep=()) -> DataFrame:
     """Typed pages rows with the per-user average engagement time."""
     return with_page_average(accepted_rows(responses, "pages", decoded)) \
-        .select(*PARSED_COLUMNS["pages"])
+        .select(*PARSED_COLUMNS["pages"], *keep)
 
 
-def parse_conversions(responses: DataFrame, decoded=None) -> DataFrame:
+def parse_conversions(responses: DataFrame, decoded=None, keep=()) -> DataFrame:
     """Typed conversions rows, counts truncated toward zero (zeros kept)."""
     return accepted_rows(responses, "conversions", decoded) \
-        .select(*PARSED_COLUMNS["conversions"])
+        .select(*PARSED_COLUMNS["conversions"], *keep)
 
 
 def nonzero_conversions(parsed: DataFrame) -> DataFrame:
@@ -176,15 +192,18 @@ def nonzero_conversions(parsed: DataFrame) -> DataFrame:
 
 
 def typed_batch(responses: DataFrame, report: str,
-                decoded: DataFrame | None = None) -> DataFrame:
-    """The rows a report contributes to its store, in parse form."""
+                decoded: DataFrame | None = None, keep=()) -> DataFrame:
+    """The rows a report contributes to its store, in parse form.
+
+    ``keep`` names extra response columns to carry (such as ``date_to``).
+    """
     if report == "traffic":
-        return parse_traffic(responses, decoded)
+        return parse_traffic(responses, decoded, keep)
     if report == "events":
-        return parse_events(responses, decoded)
+        return parse_events(responses, decoded, keep)
     if report == "pages":
-        return parse_pages(responses, decoded)
-    return nonzero_conversions(parse_conversions(responses, decoded))
+        return parse_pages(responses, decoded, keep)
+    return nonzero_conversions(parse_conversions(responses, decoded, keep))
 
 
 def validate_responses(responses: DataFrame,

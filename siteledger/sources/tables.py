@@ -55,15 +55,22 @@ def rolling_window(table: DataFrame, as_of, lookback: int = 3) -> DataFrame:
     return scan_table(table, lo, hi)
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where a named input table lives under a data folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def write_dates(df: DataFrame, path: str, partition_col: str = "report_date",
                 replace_all: bool = False) -> None:
     """Write a table partitioned by date, rewriting only the dates present.
 
     Dynamic partition overwrite replaces the partitions the frame holds and
     leaves all other dates alone.  ``replace_all`` rewrites the whole table.
+    No extra shuffle is added: the frame is written with the partitioning it
+    already has (a merge leaves it hashed by its key), and adaptive execution
+    sizes those tasks.
     """
-    out = df.repartition(partition_col)
-    writer = out.write.mode("overwrite").partitionBy(partition_col)
+    writer = df.write.mode("overwrite").partitionBy(partition_col)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
