@@ -3,9 +3,8 @@
 A store is a Parquet folder partitioned by ``report_date``.  An upsert reads
 only the dates its batch touches (partition pruning), merges them with the
 batch, and rewrites just those partitions with dynamic partition overwrite;
-every other date is left as it is.  The number of submitted batch rows is
-gathered with an ``Observation`` during the write, so counting costs no
-extra pass.
+every other date is left as it is.  A batch is cached once; finding its
+dates and counting its rows read that cache, and the merge reads it again.
 """
 
 from __future__ import annotations
@@ -63,12 +62,11 @@ def upsert_report(spark: SparkSession, path: str, batch: DataFrame,
         dates = touched_dates(batch)
         if not dates:
             return 0
-        obs = Observation(f"upsert_{report}")
-        counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
+        submitted = batch.count()
         stored = stored_rows(spark, path, schema, dates)
-        _write_merged(merge_latest(stored, counted, key, metrics), path,
+        _write_merged(merge_latest(stored, batch, key, metrics), path,
                       schema)
-        return int(obs.get["rows"])
+        return submitted
     finally:
         batch.unpersist()
 
@@ -114,12 +112,11 @@ def upsert_summary(spark: SparkSession, path: str,
         dates = touched_dates(batch)
         if not dates:
             return 0
-        obs = Observation("upsert_summary")
-        counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
+        submitted = batch.count()
         stored = stored_rows(spark, path, SUMMARY, dates)
-        _write_merged(replace_rows(stored, counted, SUMMARY_KEY), path,
+        _write_merged(replace_rows(stored, batch, SUMMARY_KEY), path,
                       SUMMARY)
-        return int(obs.get["rows"])
+        return submitted
     finally:
         batch.unpersist()
 
