@@ -95,3 +95,14 @@ def run_report(spark: SparkSession, data_dir: str,
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors and exact events per site and day."""
     return reports.approx_daily_users(web_events(spark, data_dir))
+
+
+# Reference SQL (DuckDB, input tables registered as views by name) for the
+# events report: each event_id once, dated by the UTC date of ts.
+EVENTS_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM web_events)
+SELECT property_id, CAST(timezone('UTC', ts) AS DATE) AS report_date,
+       event_name, CAST(COUNT(*) AS BIGINT) AS event_count,
+       CAST(COUNT(DISTINCT user_id) AS BIGINT) AS total_users
+FROM e GROUP BY ALL
+"""

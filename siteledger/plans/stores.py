@@ -109,3 +109,58 @@ def upsert_summary(spark: SparkSession, data_dir: str,
         write_summary(spark, path,
                       daily_summary(spark, data_dir, lo, hi, run_ts))
     return read_table(spark, path, SUMMARY)
+
+
+# Reference SQL (DuckDB, input tables registered as views by name) stating
+# what the stored-table queries above return; the tests compare with it.
+DAILY_TRAFFIC_TOTALS_SQL = """
+SELECT property_id, report_date,
+       CAST(SUM(sessions) AS BIGINT) AS sessions,
+       CAST(SUM(total_users) AS BIGINT) AS total_users,
+       CAST(SUM(new_users) AS BIGINT) AS new_users,
+       AVG(engagement_rate) AS engagement_rate,
+       CAST(COUNT(*) AS BIGINT) AS rows
+FROM traffic_store GROUP BY property_id, report_date
+"""
+
+DAILY_CONVERSION_TOTALS_SQL = """
+SELECT property_id, report_date,
+       CAST(SUM(conversions) AS BIGINT) AS conversions,
+       CAST(SUM(total_revenue) AS DOUBLE) AS total_revenue
+FROM conversion_store GROUP BY property_id, report_date
+"""
+
+SESSIONS_BY_SOURCE_SQL = """
+SELECT property_id, report_date, source,
+       CAST(SUM(sessions) AS BIGINT) AS sessions
+FROM traffic_store GROUP BY property_id, report_date, source
+"""
+
+TOP_SOURCE_SQL = """
+SELECT property_id, report_date, source AS top_source, sessions
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY property_id, report_date
+                               ORDER BY sessions DESC,
+                                        source COLLATE "binary" ASC NULLS LAST) AS rk
+  FROM (""" + SESSIONS_BY_SOURCE_SQL + """) s
+) ranked WHERE rk = 1
+"""
+
+JOIN_CONVERSIONS_SQL = """
+SELECT t.property_id, t.report_date, t.sessions,
+       CAST(COALESCE(c.conversions, 0) AS BIGINT) AS conversions,
+       CASE WHEN t.sessions > 0
+            THEN CAST(COALESCE(c.conversions, 0) AS DOUBLE) / t.sessions
+            ELSE 0.0 END AS conversion_rate
+FROM (""" + DAILY_TRAFFIC_TOTALS_SQL + """) t
+LEFT JOIN (""" + DAILY_CONVERSION_TOTALS_SQL + """) c
+  ON t.property_id = c.property_id AND t.report_date = c.report_date
+"""
+
+JOIN_TOP_SOURCE_SQL = """
+SELECT t.property_id, t.report_date, t.sessions, t.total_users, t.new_users,
+       t.engagement_rate, s.top_source
+FROM (""" + DAILY_TRAFFIC_TOTALS_SQL + """) t
+LEFT JOIN (""" + TOP_SOURCE_SQL + """) s
+  ON t.property_id = s.property_id AND t.report_date = s.report_date
+"""
