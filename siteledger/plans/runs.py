@@ -8,6 +8,7 @@ as a scheduled run updates the production stores.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,18 @@ def _window_reports(events: DataFrame, lo, hi) -> dict[str, DataFrame]:
     }
 
 
+def _each_report(write, frames: dict[str, DataFrame]) -> None:
+    """Write the four report tables as concurrent Spark jobs.
+
+    The writes are independent, so submitting them from separate threads
+    lets the scheduler overlap their stages instead of running four jobs in
+    turn; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        for future in [pool.submit(write, r, df) for r, df in frames.items()]:
+            future.result()
+
+
 def rolling_refresh_events(spark: SparkSession, data_dir: str,
                            as_of="2026-03-31", root: str | None = None,
                            run_ts=None) -> DataFrame:
@@ -88,9 +101,9 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
     lo, hi = window_bounds(as_of)
     events = web_events(spark, data_dir)
     sites = events.select("property_id").distinct()
-    for report, rows in _window_reports(events, lo, hi).items():
-        replace_report_dates(spark, store_path(root, report), rows, report,
-                             lo, hi, sites, run_ts)
+    _each_report(lambda report, rows: replace_report_dates(
+        spark, store_path(root, report), rows, report, lo, hi, sites, run_ts),
+        _window_reports(events, lo, hi))
     traffic = read_store(spark, root, "traffic").join(sites, "property_id",
                                                       "left_semi")
     conversions = read_store(spark, root, "conversions").join(
@@ -111,10 +124,10 @@ def full_rebuild_events(spark: SparkSession, data_dir: str,
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     root = root or workspace_dir(spark, "full_rebuild_events")
     events = web_events(spark, data_dir)
-    for report, rows in _window_reports(events, None, None).items():
-        seed_store(spark, rows.withColumn("ingested_at",
-                                          F.lit(run_ts).cast("timestamp")),
-                   store_path(root, report), STORES[report][3])
+    _each_report(lambda report, rows: seed_store(
+        spark, rows.withColumn("ingested_at", F.lit(run_ts).cast("timestamp")),
+        store_path(root, report), STORES[report][3]),
+        _window_reports(events, None, None))
     summary = daily_summary(read_store(spark, root, "traffic"),
                             read_store(spark, root, "conversions"),
                             run_ts=run_ts)
