@@ -139,7 +139,8 @@ def _typed_by_run(spark: SparkSession, resp: DataFrame, root: str) -> None:
     """Type every landed response once, stored by run date (``date_to``).
 
     Acceptance is decided per response, so typing all responses up front
-    gives each run exactly the rows it would type itself.
+    gives each run exactly the rows it would type itself.  The quarantine is
+    written last; its presence marks the typing as complete.
     """
     decoded = decode_report(resp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -173,13 +174,15 @@ def replay_runs(spark: SparkSession, resp: DataFrame, root: str,
     """
     run_dates = sorted(r[0] for r in resp.select("date_to").distinct()
                        .collect())
-    if not table_exists(spark, f"{root}/typed/traffic"):
+    if not table_exists(spark, f"{root}/quarantine"):
         _typed_by_run(spark, resp, root)
+    schemas = {r: parse.typed_batch(resp.limit(0), r, keep=["date_to"]).schema
+               for r in REPORTS}
     done = _completed_runs(spark, root)
     for run_date in run_dates:
         if run_date in done:
             continue
-        typed = {r: read_table(spark, f"{root}/typed/{r}")
+        typed = {r: read_table(spark, f"{root}/typed/{r}", schemas[r])
                  .where(F.col("date_to") == F.lit(run_date))
                  for r in REPORTS}
         upsert_typed(spark, root, typed)
