@@ -3,20 +3,24 @@
 A visitor's events, ordered by ``ts`` then ``event_id``, start a new session
 after a gap of more than 30 minutes.  The obvious plan, one window over each
 ``(property_id, user_id)``, puts every event of a very active visitor (a
-monitoring robot can send a tenth of all traffic) into a single task.  Here
-the per-visitor timeline is cut into UTC-day chunks instead:
+monitoring robot can send a third of all traffic) into a single task.  Here
+the per-visitor timeline is cut into fixed time chunks (one hour by default)
+instead:
 
-1. one window per ``(property_id, user_id, day)`` finds gaps inside a day and
-   drops redelivered copies (copies repeat the whole row, so they are
-   adjacent in ``(ts, event_id)`` order and need no separate shuffle);
+1. one window per ``(property_id, user_id, chunk)`` finds gaps inside a
+   chunk and drops redelivered copies (copies repeat the whole row, so they
+   are adjacent in ``(ts, event_id)`` order and need no separate shuffle);
 2. a small per-chunk table (first and last time, first event, last session
-   start) is ordered per visitor, where it has at most one row per day, to
-   decide whether a day continues the previous day's session and which
-   session it continues;
+   start) is ordered per visitor, where it has at most one row per chunk with
+   events (under 9,000 a year for a visitor active every hour), to decide
+   whether a chunk continues the previous chunk's session and which session
+   it continues;
 3. that chunk result is joined back on the chunk key, which the events are
    already partitioned by.
 
-The result is exact for any session length and any gap.
+The result is exact for any session length, gap and chunk width; the width
+only trades the largest task (a hot visitor's events in one chunk) against
+the size of the chunk table.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from siteledger.functions import utc_date
 
 SESSION_GAP_MINUTES = 30
+CHUNK_MINUTES = 60
 ENGAGED_SECONDS = 10
 ENGAGED_PAGE_VIEWS = 2
 DIMENSIONS = ["source", "medium", "campaign", "device_category", "country"]
@@ -52,7 +57,8 @@ def _start_struct(ts, dims):
 
 
 def attribute_sessions(events: DataFrame,
-                       gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+                       gap_minutes: int = SESSION_GAP_MINUTES,
+                       chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
     """Every distinct event of a known visitor with its session attached.
 
     Adds ``session_start``, ``session_<dimension>`` (taken from the session's
@@ -61,8 +67,9 @@ def attribute_sessions(events: DataFrame,
     within the given log).  Events with a NULL ``user_id`` are left out.
     """
     gap_us = gap_minutes * 60 * 1_000_000
+    chunk_us = chunk_minutes * 60 * 1_000_000
     ev = (events.where(F.col("user_id").isNotNull())
-          .withColumn("_chunk", utc_date("ts")))
+          .withColumn("_chunk", F.floor(_micros("ts") / F.lit(chunk_us))))
     by_chunk = Window.partitionBy(*CHUNK).orderBy("ts", "event_id")
     ev = (ev.withColumn("_prev_id", F.lag("event_id").over(by_chunk))
           .withColumn("_prev_ts", F.lag("ts").over(by_chunk))
@@ -84,9 +91,9 @@ def attribute_sessions(events: DataFrame,
         F.max("ts").alias("_max_ts"),
         F.min(F.struct("ts", "event_id", *DIMENSIONS)).alias("_first"),
         F.max("_break_start").alias("_last_break"))
-    by_day = Window.partitionBy(*VISITOR).orderBy("_chunk")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.lag("_max_ts").over(by_day)
+    by_time = Window.partitionBy(*VISITOR).orderBy("_chunk")
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    prev_max = F.lag("_max_ts").over(by_time)
     chunks = (chunks
               .withColumn("_opens", prev_max.isNull()
                           | ((_micros("_min_ts") - _micros(prev_max)) > gap_us))
@@ -117,10 +124,12 @@ def attribute_sessions(events: DataFrame,
 
 
 def session_attribution(events: DataFrame,
-                        gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+                        gap_minutes: int = SESSION_GAP_MINUTES,
+                        chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
     """One row per distinct event of a known visitor with its session's
     start and traffic dimensions."""
-    return attribute_sessions(events, gap_minutes).select(*ATTRIBUTION_COLUMNS)
+    return attribute_sessions(events, gap_minutes, chunk_minutes) \
+        .select(*ATTRIBUTION_COLUMNS)
 
 
 def sessions_from_attributed(attributed: DataFrame) -> DataFrame:
@@ -149,9 +158,11 @@ def sessions_from_attributed(attributed: DataFrame) -> DataFrame:
 
 
 def sessionize(events: DataFrame,
-               gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+               gap_minutes: int = SESSION_GAP_MINUTES,
+               chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
     """One row per session of the log (see module notes)."""
-    return sessions_from_attributed(attribute_sessions(events, gap_minutes))
+    return sessions_from_attributed(
+        attribute_sessions(events, gap_minutes, chunk_minutes))
 
 
 def user_first_seen(events: DataFrame) -> DataFrame:

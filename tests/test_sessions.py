@@ -116,7 +116,7 @@ def test_null_visitor_counts_as_event_not_user(spark):
 
 def test_long_visit_across_many_days_stays_one_session(spark):
     # A visitor active every 20 minutes for three days: one session, cut
-    # into day chunks internally and stitched back together.
+    # into time chunks internally and stitched back together.
     rows = []
     for i in range(3 * 72):
         stamp = (dt.datetime(2024, 3, 1) + dt.timedelta(minutes=20 * i)
@@ -128,3 +128,50 @@ def test_long_visit_across_many_days_stays_one_session(spark):
     assert len(visits) == 1
     assert visits[0]["events"] == 216
     assert visits[0]["source"] == "search"
+
+
+def _brute_force_visits(rows, gap_minutes=30):
+    """Sessions of (user, start, events) by walking each visitor's sorted,
+    de-duplicated events in plain Python."""
+    seen, by_user = set(), {}
+    for r in rows:
+        if r[2] is None or r[0] in seen:
+            continue
+        seen.add(r[0])
+        by_user.setdefault(r[2], []).append((dt.datetime.fromisoformat(r[1]),
+                                             r[0]))
+    out = set()
+    for uid, evs in by_user.items():
+        evs.sort()
+        start, prev, n = evs[0][0], evs[0][0], 0
+        for t, _ in evs:
+            if (t - prev).total_seconds() > gap_minutes * 60:
+                out.add((uid, start, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        out.add((uid, start, n))
+    return out
+
+
+@pytest.mark.parametrize("chunk_minutes", [1, 7, 60, 1440])
+def test_any_chunk_width_gives_the_same_visits(spark, chunk_minutes):
+    # Irregular activity: bursts, gaps just under and over 30 minutes, a
+    # copy of a row, a visitor without id, and visits across chunk edges.
+    import random
+    rnd = random.Random(5)
+    rows, eid = [], 0
+    for uid in [1, 2, 3, None]:
+        t = dt.datetime(2024, 3, 1, 23, 10)
+        for _ in range(60):
+            t += dt.timedelta(seconds=rnd.choice([5, 61, 1799, 1800, 1801,
+                                                  3600, 40]))
+            eid += 1
+            rows.append((eid, t.isoformat(sep=" "), uid, "view", "search",
+                         "/a", 0, 0, 1))
+    rows.append(rows[10])
+    got = {(r["user_id"], r["session_start"].replace(tzinfo=None),
+            r["events"])
+           for r in sessions.sessionize(events_frame(spark, rows),
+                                        chunk_minutes=chunk_minutes)
+           .collect()}
+    assert got == _brute_force_visits(rows)
