@@ -29,10 +29,13 @@ DIMENSIONS = {
     "country": "country",
     "eventName": "event_name",
     "pagePath": "page_path",
+    "landingPage": "landing_page",
 }
 SESSION_DIMENSIONS = {"sessionSource", "sessionMedium", "sessionCampaignName",
                       "deviceCategory", "country"}
 EVENT_ONLY_DIMENSIONS = {"eventName", "pagePath"}
+# Dimensions that exist only once a visit is complete.
+SESSION_ONLY_DIMENSIONS = {"landingPage"}
 
 # Session-grain metrics: name -> (output column, partial aggregates, final).
 _SESSION_PARTS = {
@@ -101,12 +104,13 @@ EVENT_METRICS = {
 def _grain(metrics: list[str], dimensions: list[str]) -> str:
     session_only = set(SESSION_METRICS) - set(EVENT_METRICS)
     event_only = set(EVENT_METRICS) - set(SESSION_METRICS)
-    wants_session = any(m in session_only for m in metrics)
+    wants_session = (any(m in session_only for m in metrics)
+                     or any(d in SESSION_ONLY_DIMENSIONS for d in dimensions))
     wants_event = (any(m in event_only for m in metrics)
                    or any(d in EVENT_ONLY_DIMENSIONS for d in dimensions))
     if wants_session and wants_event:
-        raise ValueError("session metrics cannot be mixed with event metrics, "
-                         "eventName or pagePath")
+        raise ValueError("session metrics and landingPage cannot be mixed "
+                         "with event metrics, eventName or pagePath")
     unknown = [m for m in metrics
                if m not in SESSION_METRICS and m not in EVENT_METRICS]
     unknown += [d for d in dimensions if d not in DIMENSIONS]
@@ -184,6 +188,26 @@ def traffic_report(events: DataFrame, date_from=None, date_to=None,
                       date_from, date_to, sessions=sessions)
 
 
+def sessions_by_device(events: DataFrame, date_from=None, date_to=None,
+                       sessions: DataFrame | None = None) -> DataFrame:
+    """Sessions, engaged sessions and engagement rate by date and device."""
+    return run_report(events, ["date", "deviceCategory"],
+                      ["sessions", "engagedSessions", "engagementRate"],
+                      date_from, date_to, sessions=sessions)
+
+
+def landing_pages_report(events: DataFrame, date_from=None, date_to=None,
+                         sessions: DataFrame | None = None) -> DataFrame:
+    """Sessions, engaged sessions and bounce rate by date and landing page.
+
+    The landing page is the path of a visit's first page view; visits
+    without a page view fall under a NULL landing page.
+    """
+    return run_report(events, ["date", "landingPage"],
+                      ["sessions", "engagedSessions", "bounceRate"],
+                      date_from, date_to, sessions=sessions)
+
+
 def events_report(events: DataFrame, date_from=None,
                   date_to=None) -> DataFrame:
     """Event count and distinct known visitors by date and event name."""

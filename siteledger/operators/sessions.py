@@ -133,7 +133,12 @@ def session_attribution(events: DataFrame,
 
 
 def sessions_from_attributed(attributed: DataFrame) -> DataFrame:
-    """Collapse attributed events to one row per session."""
+    """Collapse attributed events to one row per session.
+
+    ``landing_page`` is the path of the session's first page view (by ``ts``
+    then ``event_id``), NULL when the session has none.  Queries that do not
+    select it pay nothing: the optimizer drops unused aggregates.
+    """
     keys = ["property_id", "user_id", "session_start",
             *[f"session_{d}" for d in DIMENSIONS], "session_report_date",
             "is_first_session"]
@@ -141,7 +146,10 @@ def sessions_from_attributed(attributed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.max("ts").alias("session_end"),
         F.count_if(F.col("is_page_view")).alias("page_views"),
-        F.sum("conversion_credit").alias("_credit"))
+        F.sum("conversion_credit").alias("_credit"),
+        F.min(F.when(F.col("is_page_view"),
+                     F.struct("ts", "event_id", "page_path")))
+        .alias("_landing"))
     duration = _micros("session_end") - _micros("session_start")
     engaged = ((duration > ENGAGED_SECONDS * 1_000_000)
                | (F.col("page_views") >= ENGAGED_PAGE_VIEWS)
@@ -154,7 +162,8 @@ def sessions_from_attributed(attributed: DataFrame) -> DataFrame:
         duration.alias("duration_us"),
         F.col("page_views").cast("long").alias("page_views"),
         engaged.alias("is_engaged"),
-        "is_first_session")
+        "is_first_session",
+        F.col("_landing.page_path").alias("landing_page"))
 
 
 def sessionize(events: DataFrame,

@@ -67,6 +67,16 @@ def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.traffic_report(web_events(spark, data_dir))
 
 
+def sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engaged sessions and engagement rate by date and device."""
+    return reports.sessions_by_device(web_events(spark, data_dir))
+
+
+def landing_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and bounce rate by date and a visit's first page path."""
+    return reports.landing_pages_report(web_events(spark, data_dir))
+
+
 def events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count and visitors by date and event name."""
     return reports.events_report(web_events(spark, data_dir))
