@@ -58,3 +58,22 @@ def stream_daily_events_approx(spark: SparkSession, data_dir: str,
     daily_events.run_daily_events_approx(
         spark, stream, root, f"{root}/_checkpoint").awaitTermination()
     return daily_events.read_daily_events_approx(spark, root)
+
+
+def merge_event_sketches(spark: SparkSession, data_dir: str,
+                         root: str | None = None, start=None,
+                         end=None) -> DataFrame:
+    """Events and approximate visitors per site and event name over a date
+    range, from the approximate stream's stored per-day sketches.
+
+    The stream folds the event log into its sketch table first (resuming when
+    ``root`` already holds it); the range is then answered from the stored
+    sketches alone, without reading events again.  Both bounds open means
+    every stored date.
+    """
+    root = root or workspace_dir(spark, "merge_event_sketches")
+    stream = event_stream(spark, input_path(data_dir, "web_events"))
+    daily_events.run_daily_events_approx(
+        spark, stream, root, f"{root}/_checkpoint").awaitTermination()
+    return daily_events.merge_sketches(
+        daily_events.read_event_sketches(spark, root), start, end)

@@ -230,3 +230,40 @@ def read_daily_events_approx(spark: SparkSession, root: str) -> DataFrame:
                     F.hll_sketch_estimate("users_sketch").cast("double")
                     .alias("users_estimate"))
             .select(*out))
+
+
+def read_event_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """The stored per-day rows of the approximate stream, sketches included."""
+    path = f"{root.rstrip('/')}/daily_event_sketches"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], SKETCHES)
+    return read_table(spark, path, SKETCHES).select(
+        *[f.name for f in SKETCHES.fields])
+
+
+def merge_sketches(sketches: DataFrame, start=None, end=None) -> DataFrame:
+    """Events and approximate distinct visitors per site and event name over
+    the dates from ``start`` to ``end`` (both inclusive, open when None).
+
+    Visitors seen on several days count once: the per-day sketches are
+    unioned, not their estimates added.  The union is a mergeable aggregate,
+    so each task combines its own rows before the shuffle on (site, event
+    name) and a site holding most of the rows still sends one sketch per task.
+    The date bounds filter on the partition column and prune stored dates.
+    """
+    rows = sketches
+    if start is not None:
+        rows = rows.where(F.col("report_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(F.col("report_date") <= F.lit(end).cast("date"))
+    return (rows.groupBy("property_id", "event_name")
+            .agg(F.min("report_date").alias("first_date"),
+                 F.max("report_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("days"),
+                 F.sum("event_count").alias("event_count"),
+                 F.hll_union_agg("users_sketch", True).alias("_users"))
+            .select("property_id", "event_name", "first_date", "last_date",
+                    F.col("days").cast("long").alias("days"),
+                    F.col("event_count").cast("long").alias("event_count"),
+                    F.hll_sketch_estimate("_users").cast("long")
+                    .alias("users_estimate")))
