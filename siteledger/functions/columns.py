@@ -18,8 +18,8 @@ SPANISH_SHORT_MONTHS = ["ene", "feb", "mar", "abr", "may", "jun",
 
 EM_DASH = "—"
 
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -76,26 +76,44 @@ def replace_report_dates(spark: SparkSession, path: str, rows: DataFrame,
                          properties: DataFrame, run_ts) -> int:
     """Replace a date range of a store with freshly computed report rows.
 
+    ``ingested_at`` becomes ``run_ts``; see ``replace_dates``.
+    """
+    schema = STORES[report][3]
+    stamped = rows.withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
+    return replace_dates(spark, path, stamped, schema, date_from, date_to,
+                         properties)
+
+
+def replace_dates(spark: SparkSession, path: str, rows: DataFrame,
+                  schema: StructType, date_from, date_to,
+                  properties: DataFrame) -> int:
+    """Replace a date range of a table for some sites; returns the new rows.
+
     For every date in ``date_from..date_to`` and every site in
     ``properties``, stored rows are dropped and ``rows`` take their place,
-    so stored keys the new report lacks disappear; rows of other sites stay.
-    ``ingested_at`` becomes ``run_ts``.  Returns the rows written from the
-    report.  A date that ends with no row at all keeps its old files, because
-    dynamic overwrite only rewrites dates present in the output.
+    so stored keys the new rows lack disappear, also where a date ends with
+    no row at all; rows of other sites stay.
     """
-    _, key, metrics, schema = STORES[report]
     lo, hi = _date(date_from), _date(date_to)
     dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    obs = Observation(f"replace_{report}")
     fresh = (rows.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
-             .withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
              .select(*[f.name for f in schema.fields])
-             .observe(obs, F.count(F.lit(1)).alias("rows")))
+             .withColumn("_fresh", F.lit(1)))
     kept = stored_rows(spark, path, schema, dates).join(
         properties.select("property_id").distinct(), "property_id",
-        "left_anti")
-    _write_merged(kept.unionByName(fresh), path, schema)
-    return int(obs.get["rows"])
+        "left_anti").withColumn("_fresh", F.lit(0))
+    seen = Observation("replaced dates")
+    merged = kept.unionByName(fresh).observe(
+        seen, F.sum("_fresh").alias("rows"),
+        F.collect_set(F.col("report_date").cast("string")).alias("dates"))
+    _write_merged(merged, path, schema)
+    # A partitioned write leaves dates without rows alone: empty those.
+    none = spark.createDataFrame([], schema).drop("report_date")
+    for date in set(map(str, dates)) - set(seen.get["dates"]):
+        partition = f"{path}/report_date={date}"
+        if table_exists(spark, partition):
+            none.write.mode("overwrite").parquet(partition)
+    return int(seen.get["rows"] or 0)
 
 
 def upsert_summary(spark: SparkSession, path: str,

@@ -21,8 +21,8 @@ from siteledger.operators.restate import (REPORTS, apply_responses,
                                           store_path, summary_path,
                                           upsert_typed)
 from siteledger.operators.summary import daily_summary
-from siteledger.operators.upsert import (replace_report_dates, seed_store,
-                                         upsert_summary)
+from siteledger.operators.upsert import (replace_dates, replace_report_dates,
+                                         seed_store)
 from siteledger.plans.event_log import web_events
 from siteledger.plans.responses import responses, store
 from siteledger.schemas import STORES, SUMMARY
@@ -108,8 +108,9 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
                                                       "left_semi")
     conversions = read_store(spark, root, "conversions").join(
         sites, "property_id", "left_semi")
-    upsert_summary(spark, summary_path(root),
-                   daily_summary(traffic, conversions, lo, hi, run_ts))
+    replace_dates(spark, summary_path(root),
+                  daily_summary(traffic, conversions, lo, hi, run_ts), SUMMARY,
+                  lo, hi, sites)
     return scan_table(read_summary(spark, root), lo, hi).join(
         sites, "property_id", "left_semi")
 
@@ -197,8 +198,7 @@ def replay_runs(spark: SparkSession, resp: DataFrame, root: str,
 def daily_run_replay(spark: SparkSession, data_dir: str,
                      root: str | None = None) -> DataFrame:
     """Replay every landed run date from the given stores; final summary."""
-    if root is None:
-        root = workspace_dir(spark, "daily_run_replay")
-        _seed_given_stores(spark, data_dir, root)
+    root = root or workspace_dir(spark, "daily_run_replay")
+    _seed_given_stores(spark, data_dir, root)
     return replay_runs(spark, responses(spark, data_dir), root)
 

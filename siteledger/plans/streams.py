@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siteledger.operators.restate import REPORTS, read_store, seed_stores
 from siteledger.plans.responses import store
 from siteledger.session import workspace_dir
-from siteledger.sources.tables import input_path, table_exists
+from siteledger.sources.tables import input_path
 from siteledger.streaming import daily_events, restatements
 from siteledger.streaming.sources import event_stream, response_stream
 
@@ -23,11 +23,8 @@ def stream_restatements(spark: SparkSession, data_dir: str,
                         root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed response as a stream; the final traffic store."""
-    if root is None:
-        root = workspace_dir(spark, "stream_restatements")
-    if not table_exists(spark, f"{root}/traffic_store"):
-        seed_stores(spark, root,
-                    {r: store(spark, data_dir, r) for r in REPORTS})
+    root = root or workspace_dir(spark, "stream_restatements")
+    seed_stores(spark, root, {r: store(spark, data_dir, r) for r in REPORTS})
     stream = response_stream(spark, input_path(data_dir, "report_responses"),
                              max_files_per_trigger)
     restatements.run_restatements(spark, stream, root,

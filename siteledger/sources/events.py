@@ -56,15 +56,16 @@ def ingest_events(events: DataFrame, target: str) -> DataFrame:
     Redeliveries are removed, nothing else is touched.  Partitions are
     overwritten dynamically, so rerunning or resuming after a stop rewrites
     the same partitions with the same rows instead of appending duplicates.
-    Returns the landed table read back.
+    Rows are gathered by partition before the write, and Spark splits a
+    partition that is too large for one task.  Returns the landed table read
+    back.
     """
     landed = (distinct_events(events)
               .withColumn("event_date", utc_date("ts"))
-              .repartition("property_id", "event_date"))
+              .hint("rebalance", F.col("property_id"), F.col("event_date")))
     (landed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("property_id", "event_date")
      .parquet(target))
     spark = events.sparkSession
-    return (spark.read.parquet(target)
-            .select(*EVENT_COLUMNS))
+    return read_web_events(spark, target).select(*EVENT_COLUMNS)

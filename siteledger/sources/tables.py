@@ -79,8 +79,15 @@ def write_dates(df: DataFrame, path: str, partition_col: str = "report_date",
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
+    """True when a write to ``path`` has been committed.
+
+    A write that was stopped leaves only temporary files, whose names begin
+    with an underscore or a dot.
+    """
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    if not fs.exists(jpath):
+        return False
+    names = [entry.getPath().getName() for entry in fs.listStatus(jpath)]
+    return any(name == "_SUCCESS" or name[0] not in "_." for name in names)

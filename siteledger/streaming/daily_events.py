@@ -7,19 +7,17 @@ the stream was cut into micro-batches.
 
 Two sinks are offered:
 
-* ``run_daily_events`` keeps an exact report.  Each micro-batch adds its
-  accepted events to a ledger of ``(site, date, event name, event id,
-  visitor)`` partitioned by date, deduplicating on ``event_id``, and then
-  recomputes the report for the dates the batch touched only.  Replaying a
-  batch after a failure finds its events already in the ledger, so nothing
-  is counted twice.
-* ``run_daily_events_approx`` keeps bounded state for large sites: Spark's
-  own deduplication state, held only while the watermark on ``received_at``
-  can still admit a copy, and per report key an exact event count plus a
+* ``run_daily_events`` keeps an exact report, recomputed from the ledger for
+  the dates that a batch touched.
+* ``run_daily_events_approx`` keeps, per report key, an exact event count and a
   fixed-size HyperLogLog sketch of visitors.  Each micro-batch adds its
   counts and unions its sketches into the stored rows of the dates it
   touched; a date already stamped with the batch id is skipped, which makes
   a replayed batch a no-op.
+
+Both count an event once, however late its copies land: a ledger holds the ids
+counted so far, partitioned by date and batch.  A batch reads the dates it
+touches and writes only its own new ids, so no earlier file is rewritten.
 """
 
 from __future__ import annotations
@@ -44,6 +42,7 @@ LEDGER = StructType([
     StructField("event_name", StringType()),
     StructField("event_id", LongType()),
     StructField("user_id", LongType()),
+    StructField("batch_id", LongType()),
 ])
 
 EVENTS_REPORT = StructType([
@@ -75,33 +74,47 @@ def accepted_events(events: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
             .where(F.col("received_at") <= deadline))
 
 
-def _ledger_rows(batch: DataFrame, late_days: int) -> DataFrame:
-    return (accepted_events(batch, late_days)
-            .select(*[f.name for f in LEDGER.fields])
-            .dropDuplicates(["event_id"]))
-
+def count_once(spark: SparkSession, batch: DataFrame, batch_id: int,
+               ledger_path: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Enter a micro-batch's accepted events in the ledger, those of earlier
+    batches excepted; returns the rows entered.
 
-def apply_event_batch(spark: SparkSession, batch: DataFrame, ledger_path: str,
-                      report_path: str, late_days: int = LATE_DAYS) -> None:
-    """Fold one micro-batch into the ledger and restate its dates."""
-    fresh = _ledger_rows(batch, late_days).persist()
-    try:
-        dates = touched_dates(fresh)
-        if not dates:
-            return
-        if table_exists(spark, ledger_path):
-            stored = (read_table(spark, ledger_path, LEDGER)
-                      .where(F.col("report_date").isin(dates)))
-            merged = stored.unionByName(fresh).dropDuplicates(
-                ["report_date", "event_id"])
-        else:
-            merged = fresh
-        write_dates(merged, ledger_path)
-    finally:
-        fresh.unpersist()
-    ledger = (read_table(spark, ledger_path, LEDGER)
-              .where(F.col("report_date").isin(dates)))
-    write_dates(daily_events_from_ledger(ledger), report_path)
+    A batch replayed after a failure enters the same rows again in the same
+    partitions.
+    """
+    fresh = (accepted_events(batch, late_days)
+             .withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .select(*[f.name for f in LEDGER.fields])
+             .dropDuplicates(["event_id"]))
+    dates = touched_dates(fresh)
+    if not dates:
+        return spark.createDataFrame([], LEDGER)
+    if table_exists(spark, ledger_path):
+        counted = (read_table(spark, ledger_path, LEDGER)
+                   .where(F.col("report_date").isin(dates)
+                          & (F.col("batch_id") != batch_id))
+                   .select("report_date", "event_id"))
+        fresh = fresh.join(counted, ["report_date", "event_id"], "left_anti")
+    (fresh.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date", "batch_id").parquet(ledger_path))
+    if not table_exists(spark, ledger_path):
+        return spark.createDataFrame([], LEDGER)
+    return (read_table(spark, ledger_path, LEDGER)
+            .where(F.col("report_date").isin(dates)
+                   & (F.col("batch_id") == batch_id)))
+
+
+def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
+                      ledger_path: str, report_path: str,
+                      late_days: int = LATE_DAYS) -> None:
+    """Enter one micro-batch in the ledger and restate its dates."""
+    dates = touched_dates(count_once(spark, batch, batch_id, ledger_path,
+                                     late_days))
+    if dates:
+        ledger = (read_table(spark, ledger_path, LEDGER)
+                  .where(F.col("report_date").isin(dates)))
+        write_dates(daily_events_from_ledger(ledger), report_path)
 
 
 def daily_events_from_ledger(ledger: DataFrame) -> DataFrame:
@@ -125,7 +138,8 @@ def run_daily_events(spark: SparkSession, stream: DataFrame, root: str,
     report_path = f"{root.rstrip('/')}/daily_events"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_event_batch(spark, batch, ledger_path, report_path, late_days)
+        apply_event_batch(spark, batch, batch_id, ledger_path, report_path,
+                          late_days)
 
     writer = (stream.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -142,18 +156,6 @@ def read_daily_events(spark: SparkSession, root: str) -> DataFrame:
         *[f.name for f in EVENTS_REPORT.fields])
 
 
-def deduplicated_stream(stream: DataFrame, late_days: int = LATE_DAYS
-                        ) -> DataFrame:
-    """Accepted events, each ``event_id`` once, with bounded state.
-
-    A copy repeats the whole row, ``received_at`` included, so keeping ids
-    while the watermark on ``received_at`` may still admit a copy is enough.
-    """
-    return (accepted_events(stream, late_days)
-            .withWatermark("received_at", f"{late_days + 1} days")
-            .dropDuplicatesWithinWatermark(["event_id"]))
-
-
 def _batch_sketches(batch: DataFrame, batch_id: int) -> DataFrame:
     return (batch.groupBy(*REPORT_KEY)
             .agg(F.count(F.lit(1)).alias("event_count"),
@@ -205,12 +207,13 @@ def run_daily_events_approx(spark: SparkSession, stream: DataFrame, root: str,
                             late_days: int = LATE_DAYS):
     """Start the approximate stream into ``root/daily_event_sketches``."""
     path = f"{root.rstrip('/')}/daily_event_sketches"
+    ledger_path = f"{root.rstrip('/')}/event_ledger"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_sketch_batch(spark, batch, batch_id, path)
+        fresh = count_once(spark, batch, batch_id, ledger_path, late_days)
+        apply_sketch_batch(spark, fresh, batch_id, path)
 
-    writer = (deduplicated_stream(stream, late_days).writeStream
-              .foreachBatch(each_batch)
+    writer = (stream.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="1 minute"))

@@ -94,3 +94,22 @@ def test_no_python_in_report_plans(spark, sf001):
         plan = _plan(fn(spark, sf001))
         assert "BatchEvalPython" not in plan
         assert "ArrowEvalPython" not in plan
+
+
+def test_landed_log_has_declared_types(spark, scratch):
+    from helpers import events_frame
+    from siteledger.schemas import WEB_EVENTS
+    from siteledger.sources.events import ingest_events
+    rows = [(i, f"2024-03-0{1 + i % 3} 10:00:00", i, "view", None, "/", 0, 0, 0) for i in (1, 2, 3, 3)]
+    for _ in range(2):
+        landed = ingest_events(events_frame(spark, rows), scratch)
+        assert [(f.name, f.dataType) for f in landed.schema] == [(f.name, f.dataType) for f in WEB_EVENTS]
+        assert sorted(r.event_id for r in landed.collect()) == [1, 2, 3]
+
+
+def test_a_stopped_write_is_no_table(spark, scratch):
+    from siteledger.sources.tables import table_exists
+    spark.range(1).write.parquet(f"{scratch}/_temporary/0")
+    assert not table_exists(spark, scratch)
+    spark.range(1).write.parquet(f"{scratch}-whole")
+    assert table_exists(spark, f"{scratch}-whole")

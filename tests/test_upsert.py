@@ -8,6 +8,8 @@ import pytest
 
 from siteledger.operators import merge, upsert
 from siteledger.operators.parse import nonzero_conversions
+from siteledger.operators.upsert import replace_dates
+from siteledger.sources.tables import write_dates
 from siteledger.schemas import CONVERSION_STORE
 
 from helpers import d
@@ -112,3 +114,18 @@ def test_other_stores_share_the_merge(spark, report):
         "ingested_at", "fetched_at").withColumn("response_id",
                                                 stored["property_id"]),
         report).count() == 0
+
+
+def test_replaced_dates_may_end_empty(spark, scratch):
+    """A date for which a site has no row any more is cleared; other sites' rows stay."""
+    columns = "property_id bigint, report_date date, updated string"
+    old = spark.createDataFrame([(1, d("2024-03-01"), "old"), (1, d("2024-03-02"), "old"),
+                                 (2, d("2024-03-02"), "old"), (1, d("2024-02-28"), "old")], columns)
+    write_dates(old, scratch, replace_all=True)
+    new = spark.createDataFrame([(1, d("2024-03-03"), "new")], columns)
+    for _ in range(2):
+        assert replace_dates(spark, scratch, new, old.schema, "2024-03-01", "2024-03-03",
+                             spark.createDataFrame([(1,)], "property_id bigint")) == 1
+        found = spark.read.schema(old.schema).parquet(scratch).select(*old.columns)
+        assert sorted(map(tuple, found.collect())) == [
+            (1, d("2024-02-28"), "old"), (1, d("2024-03-03"), "new"), (2, d("2024-03-02"), "old")]
