@@ -11,18 +11,18 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
-from itertools import chain
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from siteledger.llm.text import map_texts
 
 #: Fragments that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: The public pattern by which byte-level vocabularies of this kind split texts into words.
+WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -54,42 +54,51 @@ class FragmentCoder:
     """Encodes and decodes texts with one vocabulary; one is made in each Python worker."""
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         symbols, described = byte_symbols(), json.loads(vocabulary)
-        tokens = described["model"]["vocab"]
         special = {t["content"]: t["id"] for t in described.get("added_tokens", [])}
-        self.bytes_of = {i: bytes(map(symbols.__getitem__, t)) for t, i in tokens.items() if t not in special}
-        self.cuts = certain_cuts(list(self.bytes_of.values()))
-        self.bytes_of |= {i: t.encode() for t, i in special.items()}
-        self.special = {t.encode(): i for t, i in special.items()}
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        as_bytes = lambda token: bytes(map(symbols.__getitem__, token))
+        id_of = {as_bytes(t): i for t, i in described["model"]["vocab"].items() if t not in special}
+        merged = [as_bytes(a + b) for a, b in described["model"]["merges"]]
+        order = dict.fromkeys([*(bytes([b]) for b in range(256)), *merged])
+        self.merger = tiktoken.Encoding("fragments", pat_str=WORDS, special_tokens={},
+                                        mergeable_ranks={t: i for i, t in enumerate(order)})
+        self.ids = np.array([id_of[t] for t in order], dtype=np.int32)
+        self.cuts = certain_cuts(list(id_of))
+        self.special = {t.encode(): np.int32(i).tobytes() for t, i in special.items()}
+        known = {i: t for t, i in id_of.items()} | {i: t.encode() for t, i in special.items()}
+        self.bytes_of = [known.get(i, b"") for i in range(max(known) + 1)]
+        self.known = dict(self.special)
 
     def fragments(self, text: bytes) -> list[bytes]:
         data = np.frombuffer(text, dtype=np.uint8)
-        cut = self.cuts[data[:-1], data[1:]]
-        for token in self.special:  # a special token is matched before any merging
+        cut = np.append(self.cuts[data[:-1], data[1:]], True)
+        for token in self.special:  # stands by itself, between two texts
             at = text.find(token)
             while at >= 0:
-                cut[max(at - 1, 0):at + len(token)] = False
-                at = text.find(token, at + len(token))
-        ends = [*(np.flatnonzero(cut) + 1).tolist(), len(text)]
+                cut[max(at - 1, 0)] |= at > 0
+                cut[at:at + len(token) - 1] = False
+                at += len(token)
+                cut[at - 1] = True
+                at = text.find(token, at)
+        ends = (np.flatnonzero(cut) + 1).tolist()
         return [text[i:j] for i, j in zip([0, *ends], ends)]
 
-    def encode(self, texts: list[bytes]) -> list[list[int]]:
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, as encoding it whole would give them."""
-        pieces = [self.fragments(text) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [f for f in set(chain.from_iterable(pieces)) if f not in self.known]
-        found = self.tokenizer.encode_batch([f.decode() for f in new], add_special_tokens=False)
-        self.known.update(zip(new, (tuple(e.ids) for e in found)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in pieces]
-
-    def decode(self, ids: list[int]) -> bytes:
+        found = []
+        for text in texts:
+            pieces = self.fragments(text) if text else []
+            if len(self.known) > REMEMBERED:
+                self.known = dict(self.special)
+            for piece in {p for p in pieces if p not in self.known}:
+                ranks = self.merger.encode_ordinary(piece.decode())
+                self.known[piece] = self.ids[ranks].tobytes()
+            found.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=np.int32))
+        return found
+
+    def decode(self, ids: np.ndarray) -> bytes:
         """The text of some ids in UTF-8; bytes that are none read as replacement characters."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids))
+        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
         return text.decode(errors="replace").encode()
 
 
@@ -98,7 +107,6 @@ def _coder(vocabulary: str) -> FragmentCoder:
     key = hashlib.sha256(vocabulary.encode()).hexdigest()
     coders = _coder.__dict__.setdefault("made", {})
     if key not in coders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         coders[key] = FragmentCoder(vocabulary)
     return coders[key]
 
@@ -107,7 +115,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``ids``, the token ids of each text, in place of the text.
 
     ``vocabulary_file`` is a byte-level BPE in the JSON format of the tokenizers
-    library; the session's driver reads it.  Null and empty texts have no ids.
+    library with its usual split into words; the session's driver reads it.  Null and empty texts have no ids.
     Repeated rows and empty tables need no special care.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
@@ -128,7 +136,8 @@ def round_trip(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         coder = _coder(shared.value)
         encoded = coder.encode(texts)
         return {"n_tokens": [len(ids) for ids in encoded],
-                "ids_sha256": [hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest() for ids in encoded],
+                "ids_sha256": [hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest()
+                               for ids in encoded],
                 "decoded_sha256": [hashlib.sha256(coder.decode(ids)).hexdigest() for ids in encoded]}
 
     return map_texts(docs, run, "n_tokens long, ids_sha256 string, decoded_sha256 string")
