@@ -82,7 +82,7 @@ def classify(decoded: DataFrame, report: str) -> DataFrame:
         bad_int.alias("_bad_int"), bad_num.alias("_bad_num"))
     keyed = ~F.col("_missing_dim") & ~F.col("_bad_date")
     key_window = Window.partitionBy("response_id", "report_date", *dims)
-    dup = keyed & (F.count(F.lit(1)).over(key_window) > 1)
+    dup = keyed & (F.count_if(keyed).over(key_window) > 1)
     reason = (F.when(F.col("_missing_dim"), F.lit("missing_dimension"))
               .when(F.col("_missing_met"), F.lit("missing_metric"))
               .when(F.col("_bad_date"), F.lit("bad_date"))
@@ -107,7 +107,8 @@ def accepted_rows(responses: DataFrame, report: str,
     and ``date_to`` of the response with the typed columns.
     """
     dims, metrics = REPORTS[report]
-    src = decoded if decoded is not None else decode_report(responses)
+    src = decoded if decoded is not None else decode_report(
+        responses.where(F.col("report") == F.lit(report)))
     rows = classify(src, report)
     rejected = (rows.where(F.col("reason").isNotNull())
                 .select("response_id").distinct())
@@ -125,11 +126,11 @@ def accepted_responses(responses: DataFrame, report: str,
 
     One row per response_id with its site, fetch time and requested range.
     """
+    responses = responses.where(F.col("report") == F.lit(report))
     src = decoded if decoded is not None else decode_report(responses)
     rejected = (classify(src, report).where(F.col("reason").isNotNull())
                 .select("response_id").distinct())
     return (distinct_responses(responses)
-            .where(F.col("report") == F.lit(report))
             .join(rejected, "response_id", "left_anti")
             .select("response_id", "fetched_at", "property_id", "date_from",
                     "date_to"))

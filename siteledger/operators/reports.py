@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from siteledger.functions import (ratio_or_zero, round2_half_even,
                                   truncate_toward_zero, utc_date)
 from siteledger.operators.sessions import (attribute_sessions,
-                                           sessions_from_attributed)
-from siteledger.sources.events import distinct_events
+                                           sessions_from_buckets,
+                                           visit_buckets)
+from siteledger.sources.events import between_dates, distinct_events
 from siteledger.sources.tables import scan_table
 
 # API dimension name -> output column.
@@ -85,6 +86,10 @@ _EVENT_PARTS = {
                                         F.lit(0).cast("decimal(18,2)"))),
 }
 
+# The event column that a partial aggregate reads.
+_EVENT_INPUT = {"views": "is_page_view", "engagement_ms": "engagement_ms",
+                "credit": "conversion_credit", "revenue": "revenue"}
+
 EVENT_METRICS = {
     "eventCount": ("event_count", ["events"],
                    lambda: _n("events").cast("long")),
@@ -119,55 +124,51 @@ def _grain(metrics: list[str], dimensions: list[str]) -> str:
     return "session" if wants_session else "event"
 
 
-def report_input(events: DataFrame, grain: str, dimensions: list[str],
-                 sessions: DataFrame | None = None,
-                 attributed: DataFrame | None = None) -> DataFrame:
-    """The rows a report aggregates: sessions, or events with report_date.
+def _event_rows(events: DataFrame, dimensions: list[str], parts: list[str],
+                buckets: DataFrame | None) -> DataFrame:
+    """Distinct events with report_date and the columns a report needs.
 
-    ``sessions`` / ``attributed`` may be passed in when already computed, so
-    several reports share one sessionization.
+    Session dimensions are those of the event's session.
     """
-    if grain == "session":
-        if sessions is None:
-            if attributed is None:
-                attributed = attribute_sessions(events)
-            sessions = sessions_from_attributed(attributed)
-        return sessions
+    columns = {"property_id", "user_id", "ts", *(_EVENT_INPUT[p] for p in parts
+                                                 if p in _EVENT_INPUT)}
+    columns |= {DIMENSIONS[d] for d in dimensions if d in EVENT_ONLY_DIMENSIONS}
     if any(d in SESSION_DIMENSIONS for d in dimensions):
-        att = attributed if attributed is not None else attribute_sessions(
-            events)
-        dims = ["source", "medium", "campaign", "device_category", "country"]
-        return (att.drop(*dims)
-                .withColumnsRenamed({f"session_{c}": c for c in dims})
-                .withColumn("report_date", utc_date("ts")))
-    return distinct_events(events).withColumn("report_date", utc_date("ts"))
+        rows = attribute_sessions(events, buckets, sorted(columns))
+        rows = rows.withColumnsRenamed({f"session_{DIMENSIONS[d]}": DIMENSIONS[d]
+                                        for d in SESSION_DIMENSIONS})
+    else:
+        rows = distinct_events(events, sorted(columns))
+    return rows.withColumn("report_date", utc_date("ts"))
 
 
 def run_report(events: DataFrame, dimensions: list[str], metrics: list[str],
                date_from=None, date_to=None, where: Column | None = None,
-               sessions: DataFrame | None = None,
-               attributed: DataFrame | None = None) -> DataFrame:
+               buckets: DataFrame | None = None) -> DataFrame:
     """Named metrics by named dimensions, per site, over a date range.
 
     ``date`` is the session's start date for session metrics and the event's
-    UTC date otherwise.  The range, when given, is inclusive and applied to
-    that date after sessions are built, so a range edge never splits a
-    session.  ``where`` filters the input rows before aggregation.
+    UTC date otherwise.  The range, when given, is inclusive.  Sessions are
+    always built from the whole log, so a range edge never splits one; events
+    are selected at the scan, before copies are removed.  ``where`` filters
+    the sessions or the events that are counted.  ``buckets`` may hold
+    ``visit_buckets(events)``, so that several reports share it.
     """
     grain = _grain(metrics, dimensions)
-    rows = report_input(events, grain, dimensions, sessions, attributed)
-    if where is not None:
-        rows = rows.where(where)
-    rows = scan_table(rows, date_from, date_to)
-    catalogue, parts = ((SESSION_METRICS, _SESSION_PARTS) if grain == "session"
-                        else (EVENT_METRICS, _EVENT_PARTS))
-    needed = []
-    for m in metrics:
-        for p in catalogue[m][1]:
-            if p not in needed:
-                needed.append(p)
+    catalogue, partials = ((SESSION_METRICS, _SESSION_PARTS)
+                           if grain == "session"
+                           else (EVENT_METRICS, _EVENT_PARTS))
+    needed = list(dict.fromkeys(p for m in metrics for p in catalogue[m][1]))
+    buckets = visit_buckets(events) if buckets is None else buckets
+    if grain == "session":
+        rows = scan_table(sessions_from_buckets(buckets), date_from, date_to)
+        rows = rows if where is None else rows.where(where)
+    else:
+        counted = between_dates(events, date_from, date_to)
+        counted = counted if where is None else counted.where(where)
+        rows = _event_rows(counted, dimensions, needed, buckets)
     keys = ["property_id"] + [DIMENSIONS[d] for d in dimensions]
-    agg = rows.groupBy(*keys).agg(*[parts[p]().alias(f"_p_{p}")
+    agg = rows.groupBy(*keys).agg(*[partials[p]().alias(f"_p_{p}")
                                     for p in needed])
     return agg.select(*keys, *[catalogue[m][2]().alias(catalogue[m][0])
                                for m in metrics])
@@ -182,22 +183,22 @@ TRAFFIC_METRIC_NAMES = ["sessions", "totalUsers", "newUsers",
 
 
 def traffic_report(events: DataFrame, date_from=None, date_to=None,
-                   sessions: DataFrame | None = None) -> DataFrame:
+                   buckets: DataFrame | None = None) -> DataFrame:
     """Eight session metrics by date and the five traffic dimensions."""
     return run_report(events, TRAFFIC_DIMENSIONS, TRAFFIC_METRIC_NAMES,
-                      date_from, date_to, sessions=sessions)
+                      date_from, date_to, buckets=buckets)
 
 
 def sessions_by_device(events: DataFrame, date_from=None, date_to=None,
-                       sessions: DataFrame | None = None) -> DataFrame:
+                       buckets: DataFrame | None = None) -> DataFrame:
     """Sessions, engaged sessions and engagement rate by date and device."""
     return run_report(events, ["date", "deviceCategory"],
                       ["sessions", "engagedSessions", "engagementRate"],
-                      date_from, date_to, sessions=sessions)
+                      date_from, date_to, buckets=buckets)
 
 
 def landing_pages_report(events: DataFrame, date_from=None, date_to=None,
-                         sessions: DataFrame | None = None) -> DataFrame:
+                         buckets: DataFrame | None = None) -> DataFrame:
     """Sessions, engaged sessions and bounce rate by date and landing page.
 
     The landing page is the path of a visit's first page view; visits
@@ -205,7 +206,7 @@ def landing_pages_report(events: DataFrame, date_from=None, date_to=None,
     """
     return run_report(events, ["date", "landingPage"],
                       ["sessions", "engagedSessions", "bounceRate"],
-                      date_from, date_to, sessions=sessions)
+                      date_from, date_to, buckets=buckets)
 
 
 def events_report(events: DataFrame, date_from=None,
@@ -234,7 +235,7 @@ def pages_report(events: DataFrame, date_from=None,
 
 
 def conversions_report(events: DataFrame, date_from=None, date_to=None,
-                       attributed: DataFrame | None = None) -> DataFrame:
+                       buckets: DataFrame | None = None) -> DataFrame:
     """Conversions and revenue by event and the session's source and medium.
 
     Only events with a nonzero credit count.  The credit sum is truncated
@@ -244,7 +245,7 @@ def conversions_report(events: DataFrame, date_from=None, date_to=None,
                               "sessionMedium"],
                      ["conversions", "totalRevenue"], date_from, date_to,
                      where=F.col("conversion_credit") != 0,
-                     attributed=attributed)
+                     buckets=buckets)
     return (raw.select(
         "property_id", "report_date",
         F.col("event_name").alias("conversion_event"), "source", "medium",
@@ -261,7 +262,7 @@ def approx_daily_users(events: DataFrame, relative_sd: float = 0.01
     every visitor id; redelivered rows repeat ids and so cannot move either
     value.
     """
-    return (distinct_events(events)
+    return (distinct_events(events, ["property_id", "user_id", "ts"])
             .withColumn("report_date", utc_date("ts"))
             .groupBy("property_id", "report_date")
             .agg(F.approx_count_distinct("user_id", relative_sd)

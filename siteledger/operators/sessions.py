@@ -1,42 +1,34 @@
 """Visits (sessions) built from the raw event log.
 
 A visitor's events, ordered by ``ts`` then ``event_id``, start a new session
-after a gap of more than 30 minutes.  The obvious plan, one window over each
-``(property_id, user_id)``, puts every event of a very active visitor (a
-monitoring robot can send a third of all traffic) into a single task.  Here
-the per-visitor timeline is cut into fixed time chunks (one hour by default)
-instead:
-
-1. one window per ``(property_id, user_id, chunk)`` finds gaps inside a
-   chunk and drops redelivered copies (copies repeat the whole row, so they
-   are adjacent in ``(ts, event_id)`` order and need no separate shuffle);
-2. a small per-chunk table (first and last time, first event, last session
-   start) is ordered per visitor, where it has at most one row per chunk with
-   events (under 9,000 a year for a visitor active every hour), to decide
-   whether a chunk continues the previous chunk's session and which session
-   it continues;
-3. that chunk result is joined back on the chunk key, which the events are
-   already partitioned by.
-
-The result is exact for any session length, gap and chunk width; the width
-only trades the largest task (a hot visitor's events in one chunk) against
-the size of the chunk table.
+after a gap of more than 30 minutes.  One window over each visitor's events
+would put every event of a very active visitor (a monitoring robot can send a
+third of all traffic) into a single task.  Events are therefore first summed
+up in buckets of time as wide as the gap:
+
+1. two events in one bucket are never further apart than the gap, so they
+   always share a session; an aggregation that combines map-side reduces the
+   events of each ``(property_id, user_id, bucket)`` to one row;
+2. the gap rule is applied between the buckets of a visitor, of which there
+   are under 18,000 a year however many events they hold;
+3. sessions are sums over buckets.  Only jobs that need single events
+   (attribution, conversions) join them back, on the bucket key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions import utc_date
+from siteledger.sources.events import distinct_events
 
 SESSION_GAP_MINUTES = 30
-CHUNK_MINUTES = 60
 ENGAGED_SECONDS = 10
 ENGAGED_PAGE_VIEWS = 2
 DIMENSIONS = ["source", "medium", "campaign", "device_category", "country"]
 VISITOR = ["property_id", "user_id"]
-CHUNK = ["property_id", "user_id", "_chunk"]
+BUCKET = [*VISITOR, "_bucket"]
 
 SESSION_COLUMNS = ["property_id", "user_id", "session_start", "session_end",
                    "report_date", *DIMENSIONS, "events", "duration_us",
@@ -47,131 +39,111 @@ ATTRIBUTION_COLUMNS = ["event_id", "property_id", "user_id", "ts",
                        "session_device_category", "session_country"]
 
 
-def _micros(c):
-    return F.unix_micros(F.col(c) if isinstance(c, str) else c)
+def _bucket(gap_minutes: int) -> Column:
+    return F.floor(F.unix_micros("ts") / F.lit(gap_minutes * 60_000_000))
 
 
-def _start_struct(ts, dims):
-    return F.struct(ts.alias("start"), *[d.alias(n) for n, d in
-                                         zip(DIMENSIONS, dims)])
+def visit_buckets(events: DataFrame,
+                  gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per visitor and time bucket with events, and its session.
 
-
-def attribute_sessions(events: DataFrame,
-                       gap_minutes: int = SESSION_GAP_MINUTES,
-                       chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
-    """Every distinct event of a known visitor with its session attached.
-
-    Adds ``session_start``, ``session_<dimension>`` (taken from the session's
-    first event, NULLs and text kept exactly), ``session_report_date`` and
-    ``is_first_session`` (the session is the visitor's first on the site
-    within the given log).  Events with a NULL ``user_id`` are left out.
+    ``session_start`` and ``session_<dimension>`` come from the session's
+    first event, NULLs and text kept exactly; ``is_first_session`` marks the
+    visitor's first session on the site within the given log.  The other
+    columns sum up the bucket.  Events with a NULL ``user_id`` or ``ts`` are
+    left out.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    chunk_us = chunk_minutes * 60 * 1_000_000
-    ev = (events.where(F.col("user_id").isNotNull())
-          .withColumn("_chunk", F.floor(_micros("ts") / F.lit(chunk_us))))
-    by_chunk = Window.partitionBy(*CHUNK).orderBy("ts", "event_id")
-    ev = (ev.withColumn("_prev_id", F.lag("event_id").over(by_chunk))
-          .withColumn("_prev_ts", F.lag("ts").over(by_chunk))
-          .where(F.col("_prev_id").isNull()
-                 | (F.col("_prev_id") != F.col("event_id"))))
-    internal_break = (F.col("_prev_ts").isNotNull()
-                      & ((_micros("ts") - _micros("_prev_ts")) > gap_us))
-    ev = ev.withColumn(
-        "_break_start",
-        F.when(internal_break,
-               _start_struct(F.col("ts"), [F.col(d) for d in DIMENSIONS])))
-    running = by_chunk.rowsBetween(Window.unboundedPreceding,
-                                   Window.currentRow)
-    ev = ev.withColumn("_own",
-                       F.last("_break_start", ignorenulls=True).over(running))
-
-    chunks = ev.groupBy(*CHUNK).agg(
-        F.min("ts").alias("_min_ts"),
-        F.max("ts").alias("_max_ts"),
+    known = distinct_events(
+        events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()),
+        [*VISITOR, "ts", *DIMENSIONS, "is_page_view", "page_path",
+         "conversion_credit"])
+    buckets = (known.withColumn("_bucket", _bucket(gap_minutes))
+               .groupBy(*BUCKET).agg(
         F.min(F.struct("ts", "event_id", *DIMENSIONS)).alias("_first"),
-        F.max("_break_start").alias("_last_break"))
-    by_time = Window.partitionBy(*VISITOR).orderBy("_chunk")
-    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.lag("_max_ts").over(by_time)
-    chunks = (chunks
-              .withColumn("_opens", prev_max.isNull()
-                          | ((_micros("_min_ts") - _micros(prev_max)) > gap_us))
-              .withColumn("_chunk_start", F.when(
-                  F.col("_opens"),
-                  _start_struct(F.col("_first.ts"),
-                                [F.col(f"_first.{d}") for d in DIMENSIONS])))
-              .withColumn("_chunk_last",
-                          F.coalesce("_last_break", "_chunk_start")))
-    chunks = (chunks
-              .withColumn("_carry", F.last("_chunk_last", ignorenulls=True)
-                          .over(before))
-              .withColumn("_entry", F.coalesce("_chunk_start", "_carry"))
-              .withColumn("_user_first",
-                          F.min("_min_ts").over(Window.partitionBy(*VISITOR)))
-              .select(*CHUNK, "_entry", "_user_first"))
-
-    joined = ev.join(chunks, CHUNK, "inner")
-    session = F.coalesce("_own", "_entry")
-    out = joined.withColumn("_session", session)
-    return out.select(
-        *[c for c in events.columns],
-        F.col("_session.start").alias("session_start"),
-        *[F.col(f"_session.{d}").alias(f"session_{d}") for d in DIMENSIONS],
-        utc_date(F.col("_session.start")).alias("session_report_date"),
-        (F.col("_session.start") == F.col("_user_first"))
-        .alias("is_first_session"))
+        F.max("ts").alias("_last_ts"),
+        F.count(F.lit(1)).alias("_events"),
+        F.count_if(F.col("is_page_view")).alias("_page_views"),
+        F.sum("conversion_credit").alias("_credit"),
+        F.min(F.when(F.col("is_page_view"),
+                     F.struct("ts", "event_id", "page_path")))
+        .alias("_landing")))
+    in_order = Window.partitionBy(*VISITOR).orderBy("_bucket")
+    previous = F.lag("_last_ts").over(in_order)
+    idle = F.unix_micros("_first.ts") - F.unix_micros(previous)
+    opens = previous.isNull() | (idle > gap_minutes * 60_000_000)
+    return (buckets.withColumn("_opens", opens)
+            .withColumn("_session", F.last(
+                F.when(F.col("_opens"), F.col("_first")), ignorenulls=True)
+                .over(in_order))
+            .withColumn("is_first_session",
+                        F.count_if(F.col("_opens")).over(in_order) == 1)
+            .select(*BUCKET, F.col("_session.ts").alias("session_start"),
+                    *[F.col(f"_session.{d}").alias(f"session_{d}")
+                      for d in DIMENSIONS],
+                    "is_first_session", "_last_ts", "_events", "_page_views",
+                    "_credit", "_landing"))
+
+
+def attribute_sessions(events: DataFrame, buckets: DataFrame,
+                       columns: list[str],
+                       gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Distinct events of known visitors with their session attached.
+
+    ``buckets`` is ``visit_buckets`` of the whole log with the same gap;
+    ``events`` may be a selection of it.  Returns ``event_id``, ``columns``
+    (which include the visitor and ``ts``), ``session_start`` and
+    ``session_<dimension>``.
+    """
+    sessions = buckets.select(*BUCKET, "session_start",
+                              *[f"session_{d}" for d in DIMENSIONS])
+    return (distinct_events(events.where(F.col("user_id").isNotNull()),
+                            columns)
+            .withColumn("_bucket", _bucket(gap_minutes))
+            .join(sessions, BUCKET).drop("_bucket"))
 
 
 def session_attribution(events: DataFrame,
-                        gap_minutes: int = SESSION_GAP_MINUTES,
-                        chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
+                        gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """One row per distinct event of a known visitor with its session's
     start and traffic dimensions."""
-    return attribute_sessions(events, gap_minutes, chunk_minutes) \
+    return attribute_sessions(
+        events, visit_buckets(events, gap_minutes),
+        [*VISITOR, "ts", "event_name"], gap_minutes) \
         .select(*ATTRIBUTION_COLUMNS)
 
 
-def sessions_from_attributed(attributed: DataFrame) -> DataFrame:
-    """Collapse attributed events to one row per session.
+def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Sum buckets up to one row per session.
 
     ``landing_page`` is the path of the session's first page view (by ``ts``
     then ``event_id``), NULL when the session has none.  Queries that do not
     select it pay nothing: the optimizer drops unused aggregates.
     """
-    keys = ["property_id", "user_id", "session_start",
-            *[f"session_{d}" for d in DIMENSIONS], "session_report_date",
-            "is_first_session"]
-    agg = attributed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.max("ts").alias("session_end"),
-        F.count_if(F.col("is_page_view")).alias("page_views"),
-        F.sum("conversion_credit").alias("_credit"),
-        F.min(F.when(F.col("is_page_view"),
-                     F.struct("ts", "event_id", "page_path")))
-        .alias("_landing"))
-    duration = _micros("session_end") - _micros("session_start")
+    agg = buckets.groupBy(*VISITOR, "session_start",
+                          *[f"session_{d}" for d in DIMENSIONS],
+                          "is_first_session").agg(
+        F.max("_last_ts").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum("_page_views").alias("page_views"),
+        F.sum("_credit").alias("_credit"),
+        F.min("_landing").alias("_landing"))
+    duration = F.unix_micros("session_end") - F.unix_micros("session_start")
     engaged = ((duration > ENGAGED_SECONDS * 1_000_000)
                | (F.col("page_views") >= ENGAGED_PAGE_VIEWS)
                | (F.coalesce(F.col("_credit"), F.lit(0)) > 0))
     return agg.select(
         "property_id", "user_id", "session_start", "session_end",
-        F.col("session_report_date").alias("report_date"),
+        utc_date("session_start").alias("report_date"),
         *[F.col(f"session_{d}").alias(d) for d in DIMENSIONS],
-        F.col("events").cast("long").alias("events"),
-        duration.alias("duration_us"),
-        F.col("page_views").cast("long").alias("page_views"),
-        engaged.alias("is_engaged"),
-        "is_first_session",
+        "events", duration.alias("duration_us"), "page_views",
+        engaged.alias("is_engaged"), "is_first_session",
         F.col("_landing.page_path").alias("landing_page"))
 
 
 def sessionize(events: DataFrame,
-               gap_minutes: int = SESSION_GAP_MINUTES,
-               chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
+               gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """One row per session of the log (see module notes)."""
-    return sessions_from_attributed(
-        attribute_sessions(events, gap_minutes, chunk_minutes))
+    return sessions_from_buckets(visit_buckets(events, gap_minutes))
 
 
 def user_first_seen(events: DataFrame) -> DataFrame:

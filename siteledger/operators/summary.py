@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,15 +116,3 @@ def daily_summary(traffic: DataFrame, conversions: DataFrame,
         ratio_or_zero(conv_col, F.col("sessions")).alias("conversion_rate"),
         F.col("_top.source").alias("top_source"),
         _run_time(run_ts).alias("updated_at"))
-
-
-def summary_from_reports(traffic: DataFrame, conversions: DataFrame,
-                         run_ts=None) -> DataFrame:
-    """The summary over freshly computed reports rather than stored ones."""
-    return daily_summary(traffic, conversions, run_ts=run_ts)
-
-
-def as_date(d) -> dt.date | None:
-    if d is None or isinstance(d, dt.date):
-        return d
-    return dt.date.fromisoformat(str(d))

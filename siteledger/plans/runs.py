@@ -25,7 +25,7 @@ from siteledger.operators.upsert import (replace_dates, replace_report_dates,
                                          seed_store)
 from siteledger.plans.event_log import web_events
 from siteledger.plans.responses import responses, store
-from siteledger.schemas import STORES, SUMMARY
+from siteledger.schemas import LOAD_LOG, STORES, SUMMARY
 from siteledger.session import workspace_dir
 from siteledger.sources.responses import decode_report
 from siteledger.sources.tables import (read_table, scan_table, table_exists,
@@ -62,14 +62,16 @@ def rolling_refresh(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def _window_reports(events: DataFrame, lo, hi) -> dict[str, DataFrame]:
-    attributed = sessions.attribute_sessions(events)
-    visits = sessions.sessions_from_attributed(attributed)
+    """The four reports over shared visits, which are built and stored once."""
+    buckets = sessions.visit_buckets(events)
+    path = workspace_dir(events.sparkSession, "visits")
+    buckets.write.parquet(path)
+    buckets = events.sparkSession.read.schema(buckets.schema).parquet(path)
     return {
-        "traffic": reports.traffic_report(events, lo, hi, sessions=visits),
+        "traffic": reports.traffic_report(events, lo, hi, buckets),
         "events": reports.events_report(events, lo, hi),
         "pages": reports.pages_report(events, lo, hi),
-        "conversions": reports.conversions_report(events, lo, hi,
-                                                  attributed=attributed),
+        "conversions": reports.conversions_report(events, lo, hi, buckets),
     }
 
 
@@ -100,7 +102,7 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
         _seed_given_stores(spark, data_dir, root)
     lo, hi = window_bounds(as_of)
     events = web_events(spark, data_dir)
-    sites = events.select("property_id").distinct()
+    sites = events.select("property_id").distinct().checkpoint()
     _each_report(lambda report, rows: replace_report_dates(
         spark, store_path(root, report), rows, report, lo, hi, sites, run_ts),
         _window_reports(events, lo, hi))
@@ -155,23 +157,23 @@ def _typed_by_run(spark: SparkSession, resp: DataFrame, root: str) -> None:
         decoded.unpersist()
 
 
-def _completed_runs(spark: SparkSession, root: str) -> set:
-    path = f"{root}/runs"
+def read_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows submitted per run date and table; empty before the first run."""
+    path = f"{root}/load_log"
     if not table_exists(spark, path):
-        return set()
-    return {r[0] for r in spark.read.parquet(path).select("run_date")
-            .collect()}
+        return spark.createDataFrame([], LOAD_LOG)
+    return read_table(spark, path, LOAD_LOG)
 
 
 def replay_runs(spark: SparkSession, resp: DataFrame, root: str,
                 run_ts=None) -> DataFrame:
     """Run the daily refresh for every landed run date, in date order.
 
-    Runs read the stores the previous run left.  Each completed run is
-    recorded under ``root/runs``; calling again after a stop skips the
-    recorded runs and resumes with the first one not completed (a run cut
-    short is simply redone, as upserts are idempotent).  Returns the final
-    summary table.
+    Runs read the stores the previous run left.  The last step of a run
+    writes, in one file, how many rows it submitted to each table to
+    ``root/load_log``; calling again after a stop skips the logged runs and
+    resumes with the first one not completed (a run cut short is simply
+    redone, as upserts are idempotent).  Returns the final summary table.
     """
     run_dates = sorted(r[0] for r in resp.select("date_to").distinct()
                        .collect())
@@ -179,19 +181,22 @@ def replay_runs(spark: SparkSession, resp: DataFrame, root: str,
         _typed_by_run(spark, resp, root)
     schemas = {r: parse.typed_batch(resp.limit(0), r, keep=["date_to"]).schema
                for r in REPORTS}
-    done = _completed_runs(spark, root)
+    done = {r[0] for r in read_load_log(spark, root).select("run_date")
+            .distinct().collect()}
     for run_date in run_dates:
         if run_date in done:
             continue
         typed = {r: read_table(spark, f"{root}/typed/{r}", schemas[r])
                  .where(F.col("date_to") == F.lit(run_date))
                  for r in REPORTS}
-        upsert_typed(spark, root, typed)
+        loaded = {STORES[r][0]: n for r, n in
+                  upsert_typed(spark, root, typed).items()}
         lo, hi = window_bounds(run_date)
-        restate_summary(spark, root, lo, hi,
-                        run_ts or dt.datetime.now(dt.timezone.utc))
-        (spark.createDataFrame([(run_date,)], "run_date date")
-         .write.mode("append").parquet(f"{root}/runs"))
+        loaded["daily_summary"] = restate_summary(
+            spark, root, lo, hi, run_ts or dt.datetime.now(dt.timezone.utc))
+        (spark.createDataFrame([(run_date, table, rows)
+                                for table, rows in loaded.items()], LOAD_LOG)
+         .coalesce(1).write.mode("append").parquet(f"{root}/load_log"))
     return read_summary(spark, root)
 
 
@@ -202,3 +207,10 @@ def daily_run_replay(spark: SparkSession, data_dir: str,
     _seed_given_stores(spark, data_dir, root)
     return replay_runs(spark, responses(spark, data_dir), root)
 
+
+
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each run of the replay submitted to each stored table."""
+    root = workspace_dir(spark, "load_log")
+    daily_run_replay(spark, data_dir, root)
+    return read_load_log(spark, root)

@@ -113,3 +113,10 @@ STORES = {
     "conversions": ("conversion_store", CONVERSIONS_KEY, CONVERSIONS_METRICS,
                     CONVERSION_STORE),
 }
+
+# Rows that each daily run submitted to each stored table.
+LOAD_LOG = StructType([
+    StructField("run_date", DateType()),
+    StructField("table_name", StringType()),
+    StructField("rows", LongType()),
+])

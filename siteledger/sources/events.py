@@ -18,36 +18,48 @@ def read_web_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WEB_EVENTS).parquet(path)
 
 
-def _as_date(d) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+def _midnight(d, days: int = 0) -> dt.datetime:
+    date = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+    return dt.datetime.combine(date + dt.timedelta(days=days), dt.time(0),
+                               tzinfo=dt.timezone.utc)
 
 
-def time_range(date_from, date_to):
-    """Half-open UTC timestamp bounds covering two inclusive dates."""
-    start = dt.datetime.combine(_as_date(date_from), dt.time(0),
-                                tzinfo=dt.timezone.utc)
-    end = dt.datetime.combine(_as_date(date_to) + dt.timedelta(days=1),
-                              dt.time(0), tzinfo=dt.timezone.utc)
-    return start, end
+def between_dates(events: DataFrame, date_from=None,
+                  date_to=None) -> DataFrame:
+    """Events with ``ts`` within inclusive UTC dates; either bound optional.
+
+    The bounds are literals on the raw column, so Parquet row groups outside
+    the range are skipped (the filter shows in ``PushedFilters``).
+    """
+    if date_from is not None:
+        events = events.where(F.col("ts") >= F.lit(_midnight(date_from)))
+    if date_to is not None:
+        events = events.where(F.col("ts") < F.lit(_midnight(date_to, 1)))
+    return events
 
 
 def scan_events(events: DataFrame, property_id: int, date_from,
                 date_to) -> DataFrame:
     """One site's events with ``ts`` in ``[date_from, date_to + 1 day)``.
 
-    The bounds are literals on the raw column, so Parquet row groups outside
-    the range are skipped (the filter shows in ``PushedFilters``).
     Redelivered rows are kept as often as they occur.
     """
-    start, end = time_range(date_from, date_to)
-    return events.where((F.col("property_id") == F.lit(property_id))
-                        & (F.col("ts") >= F.lit(start))
-                        & (F.col("ts") < F.lit(end)))
+    return between_dates(events.where(F.col("property_id")
+                                      == F.lit(property_id)),
+                         date_from, date_to)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id; a redelivery repeats the whole row."""
-    return events.dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame,
+                    columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id; a redelivery repeats the whole row.
+
+    With ``columns``, only ``event_id`` and these are kept.  Copies are then
+    equal in all that is left, so a plain ``distinct`` removes them, which
+    needs no sort.
+    """
+    if columns is None:
+        return events.dropDuplicates(["event_id"])
+    return events.select("event_id", *columns).distinct()
 
 
 def ingest_events(events: DataFrame, target: str) -> DataFrame:

@@ -66,11 +66,10 @@ def write_dates(df: DataFrame, path: str, partition_col: str = "report_date",
 
     Dynamic partition overwrite replaces the partitions the frame holds and
     leaves all other dates alone.  ``replace_all`` rewrites the whole table.
-    No extra shuffle is added: the frame is written with the partitioning it
-    already has (a merge leaves it hashed by its key), and adaptive execution
-    sizes those tasks.
+    Rows are gathered by date first, so a date gets few files however many
+    tasks computed it; Spark splits a date that is too large for one task.
     """
-    writer = df.write.mode("overwrite").partitionBy(partition_col)
+    writer = df.hint("rebalance", F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:

@@ -116,7 +116,7 @@ def test_null_visitor_counts_as_event_not_user(spark):
 
 def test_long_visit_across_many_days_stays_one_session(spark):
     # A visitor active every 20 minutes for three days: one session, cut
-    # into time chunks internally and stitched back together.
+    # into time buckets internally and stitched back together.
     rows = []
     for i in range(3 * 72):
         stamp = (dt.datetime(2024, 3, 1) + dt.timedelta(minutes=20 * i)
@@ -153,10 +153,10 @@ def _brute_force_visits(rows, gap_minutes=30):
     return out
 
 
-@pytest.mark.parametrize("chunk_minutes", [1, 7, 60, 1440])
-def test_any_chunk_width_gives_the_same_visits(spark, chunk_minutes):
+@pytest.mark.parametrize("gap_minutes", [1, 7, 30, 60, 1440])
+def test_visits_equal_a_walk_for_any_gap(spark, gap_minutes):
     # Irregular activity: bursts, gaps just under and over 30 minutes, a
-    # copy of a row, a visitor without id, and visits across chunk edges.
+    # copy of a row, a visitor without id, and visits across bucket edges.
     import random
     rnd = random.Random(5)
     rows, eid = [], 0
@@ -172,6 +172,6 @@ def test_any_chunk_width_gives_the_same_visits(spark, chunk_minutes):
     got = {(r["user_id"], r["session_start"].replace(tzinfo=None),
             r["events"])
            for r in sessions.sessionize(events_frame(spark, rows),
-                                        chunk_minutes=chunk_minutes)
+                                        gap_minutes=gap_minutes)
            .collect()}
-    assert got == _brute_force_visits(rows)
+    assert got == _brute_force_visits(rows, gap_minutes)

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from siteledger.operators import reports
 from siteledger.plans import event_log, responses, stores
 from siteledger.reference_sql import REFERENCE_SQL
 
@@ -88,6 +89,26 @@ def test_event_scan_pushes_filters(spark, sf001):
     assert "GreaterThanOrEqual(ts," in pushed[0] and "LessThan(ts," in pushed[0]
 
 
+def test_reports_select_dates_before_removing_copies(spark, sf001):
+    log = event_log.web_events(spark, sf001)
+    for report in (reports.events_report, reports.pages_report):
+        scans = [line for line in _plan(report(log, "2026-03-01", "2026-03-04"))
+                 .splitlines() if "PushedFilters" in line]
+        assert len(scans) == 1
+        assert "GreaterThanOrEqual(ts," in scans[0] and "LessThan(ts," in scans[0]
+
+
+def test_visits_scan_the_log_once(spark, sf001):
+    plan = _plan(event_log.sessionize(spark, sf001))
+    assert plan.count("PushedFilters") == 1
+
+
+def test_typing_reads_only_its_report(spark, sf001):
+    scans = [line for line in _plan(responses.parse_traffic(spark, sf001))
+             .splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(report,traffic)" in line for line in scans)
+
+
 def test_no_python_in_report_plans(spark, sf001):
     for fn in (event_log.traffic_report, event_log.conversions_report,
                stores.daily_summary):
