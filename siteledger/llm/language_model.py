@@ -1,32 +1,31 @@
-"""Score texts with a byte n-gram model held in an Elias-Fano trie.
+"""Score texts with a byte n-gram model held in Elias-Fano tries.
 
 Texts are read as lower-case words joined by single spaces and closed by an end
 mark.  The model predicts each byte from the five before it, so it also knows
 words that it has never seen.
 
-- Counting: every partition sums up its own n-grams, Spark adds them up.
-- Size: an n-gram stays if it makes up at least ``min_share`` of all n-grams of
-  its length.  So a level holds at most 1 / min_share n-grams, whatever the
-  size of the corpus, and the model can be sent to every task.
-- Trie: level k holds the n-grams of k bytes in order, as one byte each, with a
-  quantised log probability and back-off weight.  Monotone pointers, coded
-  after Elias and Fano, say where the successors of each n-gram begin in the
-  next level; a byte is looked up among the successors of its context only.
-- Smoothing: Witten-Bell; what the stored successors of a context leave over goes
-  to the next shorter context.
-
-Word counts, which grow with the corpus, never meet in one place: documents
-are dealt into blocks, each block asks for the counts of its distinct words.
+- Counting: every partition sums up its own n-grams, Spark adds them up.  All
+  that occur in training are kept, so the model grows with the corpus.
+- Tries: n-grams are dealt out by the two bytes before the last one, so all that
+  the longer contexts of a byte need lies in one part.  A task builds the trie of
+  its part: contexts read backwards, one byte a level, each with its successors,
+  their quantised log probabilities and a back-off weight.  Monotone pointers,
+  coded after Elias and Fano, say where the entries of each context begin.
+- Smoothing: Witten-Bell; what the successors of a context leave over goes to the
+  next shorter context.  Contexts of one byte and of none fit a table of
+  256 x 256 probabilities, which every task gets.
+
+Counts of words and scores of n-grams never meet in one place: documents are
+dealt into blocks, each block asks for its distinct words and n-grams.
 """
 
 from __future__ import annotations
 
-import mmap
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +39,8 @@ BEFORE, END = 0xFF, 0xFE
 STEP = 0.05
 #: Bytes of text whose n-grams a task sorts at once; a longer text is one stretch.
 CHUNK = 4_000_000
+#: Distinct n-grams that share a trie, on average.
+TRIE_NGRAMS = 100_000
 
 _SPACE = 32
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -72,11 +73,16 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for each token of a stretch, and which token each text begins with."""
     gap = (data == _SPACE) | (data == BEFORE)
     starts = np.flatnonzero(~gap & np.append(True, gap[:-1]))
-    power = np.cumprod(np.full(len(data), _FACTOR, dtype=np.uint64))
-    sums = np.add.reduceat(_CODE[data] * power, starts)
-    back = np.cumprod(np.full(len(data), pow(_FACTOR, -1, 1 << 64), dtype=np.uint64))
+    power = np.full(len(data), _FACTOR, dtype=np.uint64)
+    np.cumprod(power, out=power)
+    codes = _CODE[data]
+    codes *= power
+    sums = np.add.reduceat(codes, starts)
+    del codes
+    power.fill(pow(_FACTOR, -1, 1 << 64))
+    np.cumprod(power, out=power)
     ends = np.flatnonzero(data[starts] == END)
-    return (sums * back[starts]).view(np.int64), np.append(0, ends[:-1] + 1)
+    return (sums * power[starts]).view(np.int64), np.append(0, ends[:-1] + 1)
 
 
 def _ngrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,17 +97,21 @@ def _ngrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_texts(texts: DataFrame) -> DataFrame:
-    """Counts over a text column: (is_word boolean, item long, n long).
+    """Counts over the columns text and held_out: (is_word boolean, item long, n long).
 
-    Items are the longest n-grams, and hashes of the words and ends.
+    Items are the longest n-grams, and hashes of the words and ends.  Those of
+    held-out texts are listed too, but add nothing to ``n``.
     """
     def run(batches):
         counts = {True: [], False: []}
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_ROWS):
-                for data in _stretches(raw_texts(whole.column(0)[start:start + BATCH_ROWS])):
-                    _add(counts[True], _words(data)[0])
-                    _add(counts[False], _ngrams(data)[0].view(np.int64))
+                batch = whole.slice(start, BATCH_ROWS)
+                held_out = batch.column("held_out")
+                for weight, rows in ((0, held_out), (1, pc.invert(held_out))):
+                    for data in _stretches(raw_texts(batch.column("text").filter(rows))):
+                        _add(counts[True], _words(data)[0], weight)
+                        _add(counts[False], _ngrams(data)[0].view(np.int64), weight)
             for is_word, parts in counts.items():
                 merged = _merge(parts)
                 parts[:] = [merged]
@@ -120,8 +130,9 @@ def _distinct(items: np.ndarray) -> np.ndarray:
     return items[np.append(True, items[1:] != items[:-1])[:len(items)]]
 
 
-def _add(parts: list[tuple[np.ndarray, np.ndarray]], items: np.ndarray) -> None:
-    parts.append(np.unique(items, return_counts=True))
+def _add(parts: list[tuple[np.ndarray, np.ndarray]], items: np.ndarray, weight: int) -> None:
+    found, n = np.unique(items, return_counts=True)
+    parts.append((found, n * weight))
 
 
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,109 +154,83 @@ def _sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def train(counts: DataFrame, min_share: float = 2e-7) -> dict[str, np.ndarray]:
-    """Fit the model on what ``count_texts`` counted.
+def byte_pairs(counts: DataFrame) -> np.ndarray:
+    """Smoothed probability of each byte (column) after each byte (row)."""
+    pair = F.col("item").bitwiseAND(F.lit(0xFFFF)).alias("pair")
+    found = counts.where("not is_word and n > 0").groupBy(pair).agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(1 << 16)
+    n[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    n = n.reshape(256, 256)
+    return _smooth(n, _smooth(n.sum(axis=0), np.full(256, 1 / 256)))
 
-    The driver sees at most 1 / min_share n-grams of each length.
+
+def _smooth(n: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    kinds = (n > 0).sum(axis=-1, keepdims=True)
+    weight = n.sum(axis=-1, keepdims=True) + kinds
+    return np.where(weight > 0, (n + kinds * lower) / np.maximum(weight, 1), lower)
+
+
+def _turn(ngrams: np.ndarray) -> np.ndarray:
+    """Put the context of each n-gram backwards, the last byte stays last."""
+    turned = ngrams & 255
+    for j in range(1, ORDER):
+        turned |= (ngrams >> 8 * j & 255) << 8 * (ORDER - j)
+    return turned
+
+
+def _shorter(turned: np.ndarray) -> np.ndarray:
+    """Leave out the farthest byte of each context."""
+    return turned >> 16 << 8 | turned & 255
+
+
+def build_trie(turned: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> dict[str, np.ndarray]:
+    """Smooth and pack the counts of turned n-grams.
+
+    Wherever one n-gram is given, all with the same two bytes before the last must be.
     """
-    total = counts.where(~F.col("is_word")).agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.array(*(
-        F.struct(F.lit(k).alias("k"), F.col("item").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("ngram"))
-        for k in range(1, ORDER + 1)))).alias("level")
-    table = (counts.where(~F.col("is_word")).select(levels, "n")
-             .groupBy("level").agg(F.sum("n").alias("n")).where(F.col("n") >= min_share * total)
-             .select("level.k", "level.ngram", "n").toArrow())
-    k, ngram, n = (table.column(i).to_numpy() for i in range(3))
-    return build_trie([(ngram[k == i], n[k == i]) for i in range(1, ORDER + 1)], total)
-
-
-def build_trie(levels: list[tuple[np.ndarray, np.ndarray]], total: int) -> dict[str, np.ndarray]:
-    """Smooth and pack the counts of each level; n-grams are numbers of k bytes each."""
+    levels = [_sum_equal(turned, n)]
+    while len(levels) < ORDER - 2:
+        levels.append(_sum_equal(_shorter(levels[-1][0]), levels[-1][1]))
     trie: dict[str, np.ndarray] = {}
-    model: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # n-grams, probabilities, back-off
-    n_texts = levels[0][1][levels[0][0] == END].sum()
-    # What stands before a text is a context too, the last one in order, but is never predicted.
-    levels = [tuple(np.append(a[np.argsort(keys)], extra) for a, extra in
-                    ((keys, (1 << 8 * k) - 1), (n, n_texts))) for k, (keys, n) in enumerate(levels, 1)]
-    for k, (keys, n) in enumerate(levels, 1):
-        if k == 1:
-            context_n, parent, parents = np.array([total]), np.zeros(len(keys), np.int64), 1
-        else:
-            above, context_n = levels[k - 2]
-            parent, parents = np.searchsorted(above, keys >> 8), len(above)
-        n = np.append(n[:-1], 0)
-        kinds = np.bincount(parent, minlength=parents)
-        # Contexts that end a text have no successors; they fall back entirely.
-        weight = np.maximum(context_n + kinds, 1)
-        own = n / weight[parent]
-        left = 1 - np.bincount(parent, weights=own, minlength=parents)
-        lower = (np.full(len(keys), 1 / 256) if k == 1
-                 else _probability(model, keys & ((1 << 8 * (k - 1)) - 1), k - 1))
-        if k == 1:
-            trie["floor"] = np.array([max(left[0], 1e-9) / 256])
-        else:
-            model[-1] = (*model[-1][:2], np.maximum(left, 1e-9))
-            trie[f"backoff{k - 1}"] = _quantise(model[-1][2])
-        model.append((keys, own + left[parent] * lower, np.ones(len(keys))))
-        trie[f"byte{k}"] = (keys & 255).astype(np.uint8)
-        trie[f"probability{k}"] = _quantise(model[-1][1])
-        for part, array in encode(np.append(0, np.cumsum(kinds))).items():
-            trie[f"pointer{k}.{part}"] = array
+    above = _distinct(levels[-1][0] >> 16)
+    _link(trie, "context1", above, np.zeros(len(above), np.int64), 1)
+    known = probability = None
+    for k, (keys, n) in enumerate(reversed(levels), 2):
+        contexts = _distinct(keys >> 8)
+        _link(trie, f"context{k}", contexts, np.searchsorted(above, contexts >> 8), len(above))
+        parent = np.searchsorted(contexts, keys >> 8)
+        kinds = _link(trie, f"next{k}", keys, parent, len(contexts))
+        weight = np.bincount(parent, weights=n, minlength=len(contexts)) + kinds
+        lower = (pairs[keys >> 16, keys & 255] if k == 2
+                 else probability[np.searchsorted(known, _shorter(keys))])
+        known, probability, above = keys, (n + kinds[parent] * lower) / weight[parent], contexts
+        trie[f"probability{k}"], trie[f"backoff{k}"] = _quantise(probability), _quantise(kinds / weight)
     return trie
 
 
-def _probability(model: list, keys: np.ndarray, k: int) -> np.ndarray:
-    """Smoothed probabilities of n-grams of k bytes while the model is being built."""
-    known, p, _ = model[k - 1]
-    at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-    hit = known[at] == keys
-    result = p[at]
-    miss = np.flatnonzero(~hit)
-    if len(miss):
-        if k == 1:
-            result[miss] = 1 / 256
-        else:
-            context, _, back = model[k - 2]
-            above = keys[miss] >> 8
-            c = np.minimum(np.searchsorted(context, above), len(context) - 1)
-            weight = np.where(context[c] == above, back[c], 1.0)
-            result[miss] = weight * _probability(model, keys[miss] & ((1 << 8 * (k - 1)) - 1), k - 1)
-    return result
+def _link(trie: dict[str, np.ndarray], name: str, keys: np.ndarray, parent: np.ndarray,
+          parents: int) -> np.ndarray:
+    """Store the last bytes of sorted keys under their parents; returns how many each parent has."""
+    kinds = np.bincount(parent, minlength=parents)
+    trie[name] = (keys & 255).astype(np.uint8)
+    for part, array in encode(np.append(0, np.cumsum(kinds))).items():
+        trie[f"{name}.{part}"] = array
+    return kinds
 
 
 def _quantise(probability: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log10(np.maximum(probability, 1e-30)) / STEP), 0, 255).astype(np.uint8)
 
 
-def pack(trie: dict[str, np.ndarray]) -> tuple[dict[str, tuple], bytes]:
-    """One byte string for all levels, and where each array lies in it."""
-    where, data = {}, bytearray()
-    for name, array in trie.items():
-        data += b"\0" * (-len(data) % 8)
-        where[name] = (len(data), array.dtype.str, len(array))
-        data += array.tobytes()
-    return where, bytes(data)
-
-
-def open_trie(where: dict[str, tuple], data: bytes) -> dict[str, np.ndarray]:
-    """Map the packed levels into memory from a nameless file, which leaves nothing behind."""
-    with tempfile.TemporaryFile() as file:
-        file.write(data)
-        file.flush()
-        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-    return {name: np.frombuffer(mapped, dtype=kind, count=n, offset=at)
-            for name, (at, kind, n) in where.items()}
-
-
-def find(trie: dict[str, np.ndarray], level: int, parent: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """Place in ``level`` of each byte among the successors of its context; -1 where it has none."""
+def find(trie: dict[str, np.ndarray], name: str, parent: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """Place of each byte among the entries ``name`` of its parent; -1 where it has none."""
     found = np.full(len(parent), -1, dtype=np.int64)
     live = np.flatnonzero(parent >= 0)
-    if not len(live) or not len(trie[f"byte{level}"]):
+    if not len(live) or not len(trie[name]):
         return found
-    pointer = {part: trie[f"pointer{level}.{part}"] for part in ("bits", "low", "high", "rank")}
+    pointer = {part: trie[f"{name}.{part}"] for part in ("bits", "low", "high", "rank")}
     low, high = get(pointer, parent[live]), get(pointer, parent[live] + 1)
-    end, successors, wanted = high.copy(), trie[f"byte{level}"], byte[live]
+    end, successors, wanted = high.copy(), trie[name], byte[live]
     for _ in range(9):  # at most 256 successors, in order
         middle = np.minimum((low + high) >> 1, len(successors) - 1)
         less = (successors[middle] < wanted) & (low < high)
@@ -255,40 +240,43 @@ def find(trie: dict[str, np.ndarray], level: int, parent: np.ndarray, byte: np.n
     return found
 
 
-def _locate(trie: dict[str, np.ndarray], ngrams: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of n-grams of k bytes, in order, and of their contexts; -1 where they are not stored."""
-    if k == 1:
-        parent = np.zeros(len(ngrams), dtype=np.int64)
-    else:
-        above = ngrams >> np.uint64(8)
-        new = np.append(True, above[1:] != above[:-1])
-        parent = _locate(trie, above[new], k - 1)[0][np.cumsum(new) - 1]
-    return find(trie, k, parent, ngrams.astype(np.uint8)), parent
-
-
-def log_probability(trie: dict[str, np.ndarray], ngrams: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of each n-gram after the bytes before it."""
-    result = np.zeros(len(ngrams))
-    todo = np.arange(len(ngrams))
-    for k in range(ORDER, 0, -1):
-        keys = ngrams[todo] & np.uint64((1 << 8 * k) - 1)
-        order = np.argsort(keys)
-        todo = todo[order]
-        at, parent = _locate(trie, keys[order], k)
-        hit = at >= 0
-        result[todo[hit]] -= STEP * trie[f"probability{k}"][at[hit]]
+def log_probability(trie: dict[str, np.ndarray], turned: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each turned n-gram after its context."""
+    last = turned & 255
+    result = np.log10(pairs[turned >> 8 * (ORDER - 1), last])
+    context = np.zeros(len(turned), dtype=np.int64)
+    for k in range(1, ORDER):
+        context = find(trie, f"context{k}", context, turned >> 8 * (ORDER - k) & 255)
         if k > 1:
-            missed = ~hit & (parent >= 0)
-            result[todo[missed]] -= STEP * trie[f"backoff{k - 1}"][parent[missed]]
-        todo = todo[~hit]
-        if not len(todo):
-            return result
-    result[todo] += np.log10(trie["floor"][0])
+            # The longest context that knows the byte decides; longer ones add their back-off.
+            known = np.flatnonzero(context >= 0)
+            result[known] -= STEP * trie[f"backoff{k}"][context[known]]
+            at = find(trie, f"next{k}", context, last)
+            hit = np.flatnonzero(at >= 0)
+            result[hit] = -STEP * trie[f"probability{k}"][at[hit]]
     return result
 
 
-def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-7,
-                    block_bytes: int = 16_000_000) -> DataFrame:
+def score_ngrams(counts: DataFrame, trie_ngrams: int = TRIE_NGRAMS) -> DataFrame:
+    """log10 probability of each n-gram that ``count_texts`` lists: (is_word, item, value)."""
+    pairs = byte_pairs(counts)
+    ngrams = counts.where(~F.col("is_word"))
+    tries = 1 + ngrams.count() // trie_ngrams
+
+    def score(part: pa.Table) -> pa.Table:
+        item, n = part.column("item").to_numpy(), part.column("n").to_numpy()
+        turned, seen = _turn(item), n > 0
+        trie = build_trie(turned[seen], n[seen], pairs)
+        value = log_probability(trie, turned, pairs).astype(np.float32)  # moves in fewer bytes
+        return pa.table({"is_word": np.zeros(len(item), dtype=bool), "item": item,
+                         "value": value.astype(np.float64)})
+
+    ending = F.col("item").bitwiseAND(F.lit(0xFFFF00))
+    return (ngrams.select(F.pmod(F.xxhash64(ending), F.lit(tries)).alias("trie"), "item", "n")
+            .groupBy("trie").applyInArrow(score, "is_word boolean, item long, value double"))
+
+
+def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = 16_000_000) -> DataFrame:
     """Score every text by a model of the texts that are not held out.
 
     ``docs`` has doc_id and text.  Returns doc_id, ``held_out``, ``n_tokens``
@@ -300,12 +288,11 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-7,
     counted, each time.  With nothing to train on every byte is equally likely.
     An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = saved(count_texts(rows.where(~F.col("held_out")).select("text")), "text-counts")
-    shared = spark.sparkContext.broadcast(pack(train(counts, min_share)))
-    words = counts.where("is_word").select(F.col("item").alias("word"), "n")
-    vocabulary = words.agg(F.count("*").alias("kinds"), F.sum("n").alias("tokens")).first()
+    counts = saved(count_texts(rows.select("text", "held_out")), "text-counts")
+    words = counts.where("is_word").select("is_word", "item", F.col("n").cast("double").alias("value"))
+    vocabulary = (counts.where("is_word and n > 0")
+                  .agg(F.count("*").alias("kinds"), F.sum("n").alias("tokens")).first())
     tokens = vocabulary["tokens"] or 0
     per_token = float(np.log10(tokens + 0.1 * (vocabulary["kinds"] + 1)))
 
@@ -313,14 +300,14 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-7,
     blocks = max(1, -(-size // block_bytes))
     dealt = (rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
              .repartition(min(blocks, 100_000), "block"))
-    answered = (dealt.select("block", "text").mapInArrow(_ask, "block int, word long")
-                .join(words, "word", "left"))
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        levels = open_trie(*shared.value)
-        word, n = counts.column("word").to_numpy(), counts.column("n").fill_null(0).to_numpy()
-        order = np.argsort(word)
-        word, n = word[order], n[order]
+    # Both sides read all columns of the dealt rows, so that Spark moves the texts once.
+    answered = (dealt.mapInArrow(_ask, "block int, is_word boolean, item long")
+                .join(words.union(score_ngrams(counts)), ["is_word", "item"])
+                .select("block", "is_word", "item", "value"))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        (word, n), (ngram, value) = (_sorted_answers(answers.filter(rows)) for rows in (
+            answers.column("is_word"), pc.invert(answers.column("is_word"))))
         parts = []
         for start in range(0, texts.num_rows, BATCH_ROWS):
             column = texts.column("text").slice(start, BATCH_ROWS).combine_chunks()
@@ -330,7 +317,7 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-7,
                 n_tokens = np.diff(np.append(first, len(seen)))
                 base = np.add.reduceat(np.log10(seen + 0.1), first) - n_tokens * per_token
                 parts.append((n_tokens, np.add.reduceat(seen > 0, first, dtype=np.int64), base,
-                              _text_scores(levels, data)))
+                              _text_scores(ngram, value, data)))
         join = lambda i: np.concatenate([p[i] for p in parts])
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
@@ -344,29 +331,37 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-7,
                "train_tokens long, base_score double, score double"))
 
 
-def _text_scores(trie: dict[str, np.ndarray], data: np.ndarray) -> np.ndarray:
+def _sorted_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    item, value = answers.column("item").to_numpy(), answers.column("value").to_numpy()
+    order = np.argsort(item)
+    return item[order], value[order]
+
+
+def _text_scores(ngram: np.ndarray, value: np.ndarray, data: np.ndarray) -> np.ndarray:
     keys, first = _ngrams(data)
+    keys = keys.view(np.int64)
     order = np.argsort(keys)
     ordered = keys[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
-    each = log_probability(trie, ordered[new]).astype(np.float32)
+    each = value[np.searchsorted(ngram, ordered[new])].astype(np.float32)
     values = np.empty(len(keys), dtype=np.float32)
     values[order] = np.repeat(each, np.diff(np.append(np.flatnonzero(new), len(keys))))
     return np.add.reduceat(values, first, dtype=np.float64)
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each block: (block, word)."""
-    words: dict[int, list[np.ndarray]] = {}
+    """The distinct words and n-grams of each block: (block, is_word, item)."""
+    items: dict[tuple[int, bool], list[np.ndarray]] = {}
     for batch in batches:
-        block = batch.column(0).to_numpy()
+        block = batch.column("block").to_numpy()
         for b in np.unique(block):
-            texts = batch.column(1).filter(pa.array(block == b))
+            texts = batch.column("text").filter(pa.array(block == b))
             for start in range(0, len(texts), BATCH_ROWS):
                 for data in _stretches(raw_texts(texts[start:start + BATCH_ROWS])):
-                    words.setdefault(b, []).append(_distinct(_words(data)[0]))
-    for b, parts in words.items():
+                    items.setdefault((b, True), []).append(_distinct(_words(data)[0]))
+                    items.setdefault((b, False), []).append(_distinct(_ngrams(data)[0].view(np.int64)))
+    for (b, is_word), parts in items.items():
         found = _distinct(np.concatenate(parts))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(found), b, dtype=np.int32)), pa.array(found)],
-            names=["block", "word"])
+            [pa.array(np.full(len(found), b, dtype=np.int32)), pa.array(np.full(len(found), is_word)),
+             pa.array(found)], names=["block", "is_word", "item"])

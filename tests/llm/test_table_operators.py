@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm import elias_fano
 from siteledger.llm.components import connected_components
-from siteledger.llm.language_model import score_documents
+from siteledger.llm.language_model import count_texts, score_documents, score_ngrams
 from siteledger.llm.mixing import draw_mix, place_in_mix, split_quotas, target_words
 from siteledger.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicates
 from siteledger.llm.neighbours import nearest_neighbours
@@ -147,3 +147,34 @@ def test_text_scores(documents, odd_rows):
             means[(r.doc_id - 1000) // 5 % 2].append(r.score)
     assert np.mean(means[1]) > np.mean(means[0])
     assert score_documents(documents([]), held_out=F.lit(False)).count() == 0
+
+
+def test_every_counted_ngram_shapes_the_scores(spark):
+    # A name that occurs once in six million bytes, and texts that the model has not seen.
+    draw = random.Random(11)
+    train = {"".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)): 300, "zyxwvu": 1}
+    asked = ["zyxwvu", "zyxwva", "a7b"]
+    rows = [(t, False) for t, copies in train.items() for _ in range(copies)] + [(t, True) for t in asked]
+    counts = count_texts(spark.createDataFrame(rows, "text string, held_out boolean")).cache()
+    found = {r.item: r.value for r in score_ngrams(counts, 5_000).collect()}
+    padded = lambda t: b"\xff" * 5 + t.encode() + b" \xfe"
+    wanted = {padded(t)[i - 5:i + 1] for t in asked for i in range(5, len(t) + 7)}
+    after = {context[i:]: Counter() for context in {w[:5] for w in wanted} for i in range(6)}
+    for text, copies in ((padded(t), n) for t, n in train.items()):
+        for context, successors in after.items():
+            at = text.find(context, 5 - len(context)) if context else -1
+            while at >= 0:
+                if at + len(context) < len(text):
+                    successors[text[at + len(context)]] += copies
+                at = text.find(context, at + 1)
+        for byte in text[5:]:
+            after[b""][byte] += copies
+
+    def probability(context, byte):
+        lower = probability(context[1:], byte) if context else 1 / 256
+        own = after[context]
+        return (own[byte] + len(own) * lower) / (own.total() + len(own)) if own else lower
+
+    for ngram in wanted:
+        expected = math.log10(probability(ngram[:5], ngram[5]))
+        assert abs(found[int.from_bytes(ngram)] - expected) <= 0.13, ngram
