@@ -29,9 +29,15 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
                     "ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BESIDE = frozenset("nav footer aside form menu dialog".split())
-_BESIDE_NAMES = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|footer|"
+#: Those that an article never stands in; a form may span the whole page.
+_NEVER_AROUND = _BESIDE - {"form"}
+#: Names of these tell how the page is laid out, not what they hold.
+_WHOLE = frozenset("html body main article".split())
+#: Names such as no-sidebar or comments-open tell of another element.
+_BESIDE_NAMES = re.compile(r"\b(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)"
+                           r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|footer|"
                            r"comments?|cookies?|consent|notice|popup|modal|share|social|related|subscribe|"
-                           r"newsletter|breadcrumbs?|pager|pagination|login)\b", re.I)
+                           r"newsletter|breadcrumbs?|pager|pagination|login)\b(?!-(?:open|closed)\b)", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Made-up pages.  Blocks marked + belong to the article.
@@ -70,7 +76,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """
     found: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
-    linked, in_link, open_elements = 0, False, [("", 0)]
+    linked, in_link, article_seen, open_elements = 0, False, False, [("", 0)]
 
     def close_block() -> None:
         nonlocal linked
@@ -100,11 +106,17 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
                     del open_elements[at:]
                 continue
             place = open_elements[-1][1]
-            names = " ".join(_NAMES.findall(m["rest"]))
+            names = "" if tag in _WHOLE else " ".join(_NAMES.findall(m["rest"]))
             if tag in _BESIDE or tag == "header" and place < 1 or names and _BESIDE_NAMES.search(names):
                 place = -1
-            elif tag in ("article", "main") and place == 0:
-                place = 1
+            elif tag in ("article", "main"):
+                if place < 0 and (tag == "main" or not article_seen) and not any(
+                        t in _NEVER_AROUND for t, _ in open_elements):
+                    # What holds the article is the frame of the page, whatever its name says.
+                    open_elements[:] = [(t, max(p, 0)) for t, p in open_elements]
+                    place = 0
+                place = 1 if place == 0 else place
+                article_seen |= tag == "article" and place == 1
             if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option"):
                 # These end where the next one begins.
                 while open_elements[-1][0] in ("p", tag):
