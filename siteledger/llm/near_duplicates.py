@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.components import connected_components
-from siteledger.llm.text import map_texts
+from siteledger.llm.text import map_texts, saved
 
 #: Shingle hashes whose bits are counted at once.
 CHUNK = 65_536
@@ -111,11 +111,15 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id.
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows that share a doc_id are one document, and one of them stays.  Rows
-    without a doc_id stay.
+    Groups depend on texts alone: copies without a doc_id are dropped too, and rows
+    that share a doc_id but not a text all stay.  A row without a doc_id is kept
+    only where the whole group has none.
     """
-    kept = near_duplicates(docs, width, max_bits).select(F.col("component_id").alias("doc_id")).distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.where(F.col("doc_id").isNull()))
+    # Numbers are saved with their rows, as they could differ when computed again.
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("__row").alias("row"))
+    kept = near_duplicates(rows.select(key.alias("doc_id"), "text"), width, max_bits)
+    return rows.join(kept.select(F.col("component_id.row").alias("__row")).distinct(), "__row",
+                     "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -97,6 +97,14 @@ def test_near_duplicates(documents, odd_rows):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(documents):
+    rows = [(None, "rain fell on the hills"), (None, "rain fell on the hills"), (5, "a bridge opens today"),
+            (5, "snails like wet gardens"), (5, "snails like wet gardens"), (None, "a bridge opens today")]
+    kept = drop_near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "rain fell on the hills"), (5, "a bridge opens today"), (5, "snails like wet gardens")]
+
+
 def test_neighbours_against_full_comparison(spark):
     draw = np.random.default_rng(9)
     vectors = draw.standard_normal((600, 24))
