@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.llm.alignment import align_documents, link_counts
 from siteledger.llm.anomalies import judge_documents, train_rules
 from siteledger.llm.bpe import round_trip
+from siteledger.llm.decontamination import find_benchmark_passages
 from siteledger.llm.html_text import extract_pages
 from siteledger.llm.language_model import score_documents
 from siteledger.llm.mixing import place_in_mix
@@ -20,6 +22,7 @@ from siteledger.llm.neighbours import nearest_neighbours
 from siteledger.llm.personal_data import KINDS, find_personal_data, span_list
 from siteledger.llm.quality import score_quality, train_classifier
 from siteledger.llm.sharding import assign_shards, text_bytes
+from siteledger.llm.text import saved
 
 SHARDS = 40
 
@@ -32,6 +35,10 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold, which its id alone decides."""
     return F.crc32(doc_id.cast("string")) % folds
@@ -105,3 +112,23 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each document and whether it stays."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return judge_documents(docs, train_rules(docs, read(spark, data_dir, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of tokens of two vocabularies that cover the same bytes, and how common their links are."""
+    files = vocabulary_file(), piece_model_file()
+    aligned = align_documents(read(spark, data_dir, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = saved(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest,
+                                  "links"), "aligned-tokens")
+    return link_counts(stored, *files).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                              "groups_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and benchmark items of each document that lie in shared passages of ten words and more."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "passages")

@@ -42,11 +42,11 @@ def raw_texts(column: pa.Array) -> list[bytes]:
 
 
 def map_texts(rows: DataFrame, function: Callable[[list[bytes]], dict[str, object]],
-              schema: str, text: str = "text") -> DataFrame:
+              schema: str, text: str = "text", batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Replace the text column by what ``function`` returns for each text.
 
-    ``function`` gets the UTF-8 texts of some rows and returns one array for
-    each field of ``schema``.  All other columns of ``rows`` are passed on,
+    ``function`` gets the UTF-8 texts of up to ``batch_rows`` rows and returns one
+    array for each field of ``schema``.  All other columns of ``rows`` are passed on,
     except those that share a name with a new field.
     """
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
@@ -57,8 +57,8 @@ def map_texts(rows: DataFrame, function: Callable[[list[bytes]], dict[str, objec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, BATCH_ROWS):
-                batch = whole.slice(start, BATCH_ROWS)
+            for start in range(0, whole.num_rows, batch_rows):
+                batch = whole.slice(start, batch_rows)
                 found = function(raw_texts(batch.column(len(kept))))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], *(pa.array(found[f.name], f.type) for f in fields)],
