@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 
 from siteledger.llm.text import map_texts
 
+#: What follows a tag's name.  A quote only opens a value right behind an equals sign.
+_REST = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<hidden>script|style|noscript|template|svg|title|iframe|object|select|textarea|button)\b"
-    r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:>.*?(?:</(?P=hidden)\s*(?:>|\Z)|\Z)|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"
+    + _REST + r"(?:>.*?(?:</(?P=hidden)\s*(?:>|\Z)|\Z)|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>" + _REST + r")(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 #: Elements that run within a line; all others begin a new block.
@@ -65,6 +68,13 @@ LABELLED = (
     "<table><tr><td><a>A to F</a><td><a>G to M</a></table><p>+Snails are slow animals that carry a house and "
     "leave a shining path wherever they go at night.<p>+They like rain, and eat almost any leaf they find on "
     "their way through the garden.<div><a>Snails</a> <a>Slugs</a> <a>Worms</a></div>",
+    "<article><h1>+Where to walk</h1><p>+Three paths leave the village, and each of them has a page of its own."
+    "<ul><li>+<a>The mill path</a><li>+<a>The lake path along the old railway</a><li>+<a>The ridge</a></ul>"
+    "</article><div><a>Older</a> <a>Newer</a></div>",
+    "<div><a>Front page</a></div><div>Sunday edition</div><div><a>Sport</a> <a>Books</a></div><div>+The last "
+    "ferry of the season left the harbour at noon with nine people and a dog on board.</div><div>+No one waved."
+    "</div><div>+It comes back in April, when the ice has gone and the first guests ask for rooms.</div>"
+    "<div><a>Letters</a></div><div>Printed weekly</div><div><a>Contact</a> <a>Jobs</a></div>",
 )
 
 
@@ -77,6 +87,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
     found: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked, in_link, article_seen, open_elements = 0, False, False, [("", 0)]
+    still_open: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal linked
@@ -101,9 +112,11 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             if tag in _VOID:
                 continue
             if m["end"]:
-                at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), 0)
-                if at:
-                    del open_elements[at:]
+                while still_open[tag]:
+                    closed, _ = open_elements.pop()
+                    still_open[closed] -= 1
+                    if closed == tag:
+                        break
                 continue
             place = open_elements[-1][1]
             names = "" if tag in _WHOLE else " ".join(_NAMES.findall(m["rest"]))
@@ -120,8 +133,9 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option"):
                 # These end where the next one begins.
                 while open_elements[-1][0] in ("p", tag):
-                    open_elements.pop()
+                    still_open[open_elements.pop()[0]] -= 1
             open_elements.append((tag, place))
+            still_open[tag] += 1
     close_block()
     return found
 
