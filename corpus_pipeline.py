@@ -2,10 +2,17 @@
 
 Each stage takes (spark, docs, data_dir) and works on what the one before it
 kept.  All but the last return the columns of the documents table.
+
+Null texts read as empty ones.  Rows that are equal in all columns are near
+duplicates like any others, so one of them stays.  An empty table passes through
+every stage.  Extra columns keep their names and values, whatever they are called.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +25,21 @@ from siteledger.llm.queries import read, vocabulary_file
 from siteledger.llm.text import saved
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_extra_columns(stage: Stage) -> Stage:
+    """Show a stage extra columns under names that none of its own results has."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        hidden = {name: f"__extra_{i}" for i, name in enumerate(docs.columns) if name not in DOCUMENT_COLUMNS}
+        kept = stage(spark, docs.withColumnsRenamed(hidden), data_dir)
+        return kept.withColumnsRenamed({shown: name for name, shown in hidden.items()})
+    return run
+
+
+@keeping_extra_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = train_classifier(docs, read(spark, data_dir, "labels"))
@@ -26,21 +48,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
+@keeping_extra_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@keeping_extra_columns
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put placeholders in the place of personal data."""
     return redact(docs)
 
 
+@keeping_extra_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their weights."""
     return draw_mix(docs)
 
 
+@keeping_extra_columns
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids in place of the texts."""
     return encode_documents(docs, vocabulary_file())
