@@ -25,22 +25,24 @@ from siteledger.llm.text import map_texts, raw_texts, saved
 PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 #: Words that are scanned in one step, so that a very long text needs little more than itself.
 STEP = 1_000_000
+#: Letters with which word numbers are written.  With few, the automaton's states have few branches.
+LETTERS = 16
 
 
 class ItemWindows:
     """The automaton over the windows of some items; one is made in each Python worker."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int):
-        self.numbers: dict[bytes, int] = {}
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        held: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.translate(PLAIN).split()]
+        cut = [(item, text.translate(PLAIN).split()) for item, text in items]
+        self.written = written_numbers({word for _, words in cut for word in words})
+        self.automaton = ahocorasick.Automaton()
+        held: dict[tuple[bytes, ...], set[str]] = {}
+        for item, words in cut:
             for at in range(max(len(words) - window, 0) + 1 if words else 0):
                 held.setdefault(tuple(words[at:at + window]), set()).update([item] if item is not None else [])
         self.items = [frozenset(found) for found in held.values()]
         for place, key in enumerate(held):
-            self.automaton.add_word(key, (place, len(key)))
+            self.automaton.add_word("".join(map(self.written.__getitem__, key)), (place, len(key)))
         if held:
             self.automaton.make_automaton()
 
@@ -50,16 +52,29 @@ class ItemWindows:
         hit, found = bytearray(len(words)), set()
         if not self.items or not words:
             return np.frombuffer(hit, np.uint8), set()
-        search = self.automaton.iter(())
+        search, unknown = self.automaton.iter(""), self.written[b""]
         for start in range(0, len(words), STEP):
             # The search goes on in the state that the words before left it in.
-            search.set(tuple(map(self.numbers.get, words[start:start + STEP], repeat(0))), start == 0)
-            for end, (place, length) in search:
-                hit[end - length + 1:end + 1] = b"\1" * length
+            search.set("".join(map(self.written.get, words[start:start + STEP], repeat(unknown))), start == 0)
+            for letter, (place, length) in search:
+                end = (letter + 1) // len(unknown)
+                hit[end - length:end] = b"\1" * length
                 found.add(place)
         return np.frombuffer(hit, np.uint8), set().union(*(self.items[place] for place in found))
 
 
+def written_numbers(words: set[bytes]) -> dict[bytes, str]:
+    """A number for each word, written with as many letters for all; b"" stands for other words.
+
+    Each place has letters of its own, so that no number is found across two others.
+    """
+    size = 1
+    while LETTERS ** size < len(words) + 1:
+        size += 1
+    return {word: "".join(chr(0x100 * (place + 1) + number // LETTERS ** place % LETTERS) for place in range(size))
+            for number, word in enumerate([b"", *sorted(words)])}
+
+
 def passages(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
     """Runs of words that are hit, as code points of the text: start, and end after the last."""
     if not hit.any():
