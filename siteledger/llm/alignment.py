@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import sentencepiece_model_pb2
 
 from siteledger.llm.bpe import FragmentCoder, certain_cuts
@@ -35,6 +37,10 @@ from siteledger.llm.text import map_texts, saved
 
 #: Fragments that are joined in one step of the tree.
 FAN = 8
+#: Words that a worker remembers before it starts anew.
+REMEMBERED = 150_000
+#: Texts whose new words are encoded together.
+TOGETHER = 50
 
 
 class Tokens(NamedTuple):
@@ -83,6 +89,10 @@ def unpacked(data: bytes) -> Fragment:
     return Fragment(Tokens(*prefix), groups, links, Tokens(*suffix), *others)
 
 
+#: Result of a text that is empty or that the tokens do not spell.
+NO_TOKENS = (0, 0, "", np.zeros(0, np.int32))
+
+
 class Aligner:
     """Encodes with both vocabularies and joins fragments; one is made in each Python worker."""
 
@@ -97,8 +107,10 @@ class Aligner:
         self.length_a = np.array([len(t) for t in self.bytes_a])
         self.length_b = np.array([len(t) for t in self.bytes_b])
         self.cuts_b = certain_cuts(self.bytes_b)
+        # Each id as it is written within a group, at the end of its side, and at the end of a word.
         self.written = [f"{i}{mark}" for size, last in ((len(self.bytes_a), "|"), (len(self.bytes_b), ";"))
-                        for i in range(size) for mark in (",", last)]
+                        for i in range(size) for mark in (",", last, last + "\n")]
+        self.known: dict[bytes, tuple[str, bytes, int, int] | None] = {}
         self.pairs = self._possible_links()
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -132,16 +144,20 @@ class Aligner:
                     and b"".join(map(self.bytes_b.__getitem__, b.tolist())) == text_b)
         return Tokens(a, at_a + np.cumsum(self.length_a[a]), b, at_b + np.cumsum(self.length_b[b])), faithful
 
-    def write(self, tokens: Tokens, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[str, np.ndarray]:
-        """Groups as text, each followed by a semicolon, and their links; the last tokens end together."""
+    def write(self, tokens: Tokens, ends_a: np.ndarray, ends_b: np.ndarray,
+              words: np.ndarray | int = 0) -> tuple[str, np.ndarray]:
+        """Groups as text, each followed by a semicolon, and their links; the last tokens end together.
+
+        Where ``words`` is 1, a group ends a word and a line.
+        """
         group_a = np.zeros(len(tokens.a), np.int64)
         group_a[ends_a[:-1] + 1] = 1
         group_b = np.zeros(len(tokens.b), np.int64)
         group_b[ends_b[:-1] + 1] = 1
         starts_b = np.concatenate([[0], ends_b[:-1] + 1])
-        code_a, code_b = tokens.a.astype(np.int64) * 2, (tokens.b.astype(np.int64) + len(self.bytes_a)) * 2
+        code_a, code_b = tokens.a.astype(np.int64) * 3, (tokens.b.astype(np.int64) + len(self.bytes_a)) * 3
         code_a[ends_a] += 1
-        code_b[ends_b] += 1
+        code_b[ends_b] += 1 + words
         merged = np.empty(len(code_a) + len(code_b), np.int64)
         merged[np.arange(len(code_a)) + starts_b[np.cumsum(group_a)]] = code_a
         merged[np.arange(len(code_b)) + ends_a[np.cumsum(group_b)] + 1] = code_b
@@ -180,22 +196,53 @@ class Aligner:
                                      links=np.concatenate([middle.links, right.links]))
         return middle
 
-    def results(self, fragments: list[Fragment | None]) -> dict[str, list]:
-        """Result columns of whole texts; None stands for a text without tokens."""
-        rows = []
-        for whole in fragments:
-            if whole is None or not whole.faithful:
-                rows.append((0, 0, "", []))
-                continue
-            first, link = self.write(whole.prefix, *whole.prefix.common_ends())
-            rows.append((*whole.counts.tolist(), (first + whole.groups)[:-1], np.concatenate([link, whole.links])))
-        return dict(zip(("n_a", "n_b", "groups", "links"), map(list, zip(*rows)))) if rows else {
-            name: [] for name in ("n_a", "n_b", "groups", "links")}
+    def result(self, whole: Fragment) -> tuple[int, int, str, np.ndarray]:
+        """Number of tokens, groups and links of a whole text, which begins and ends a group."""
+        if not whole.faithful:
+            return NO_TOKENS
+        first, link = self.write(whole.prefix, *whole.prefix.common_ends())
+        return *whole.counts.tolist(), (first + whole.groups)[:-1], np.concatenate([link, whole.links])
+
+    def learn(self, words: list[bytes]) -> None:
+        """Align some words, each of which both vocabularies encode by itself."""
+        ranks = [self.coder.merger.encode_ordinary(word.decode()) for word in words]
+        ids_b = self.pieces.encode([word.decode() for word in words])
+        flat_b = np.fromiter(chain.from_iterable(ids_b), np.int32)
+        if b"".join(map(self.bytes_b.__getitem__, flat_b.tolist())) != b"".join(words):
+            spelt = [b"".join(map(self.bytes_b.__getitem__, ids)) == word for ids, word in zip(ids_b, words)]
+            self.known.update((word, None) for word, same in zip(words, spelt) if not same)
+            return self.learn([word for word, same in zip(words, spelt) if same])
+        flat_a = self.coder.ids[np.fromiter(chain.from_iterable(ranks), np.int64)]
+        tokens = Tokens(flat_a, np.cumsum(self.length_a[flat_a]), flat_b, np.cumsum(self.length_b[flat_b]))
+        ends_a, ends_b = tokens.common_ends()
+        sizes = np.array([len(ids) for ids in ids_b], np.int64)
+        ends_word = np.isin(ends_b, np.cumsum(sizes) - 1)
+        groups, links = self.write(tokens, ends_a, ends_b, ends_word.astype(np.int64))
+        stops = [0, *((np.flatnonzero(ends_word) + 1) * 4).tolist()]
+        links = links.tobytes()
+        self.known.update(
+            (word, (text, links[start:stop], len(rank), size)) for word, text, start, stop, rank, size
+            in zip(words, groups.split("\n"), stops, stops[1:], ranks, sizes.tolist()))
 
     def align(self, texts: list[bytes]) -> dict[str, list]:
-        """Result columns of texts that are encoded whole."""
-        return self.results([self.fragment(*self.tokens(b" " + text, 0, b" " + text, 0)) if text else None
-                             for text in texts])
+        """Result columns of texts; their words are cut where a cut is certain for both vocabularies."""
+        rows, cuts = [], self.coder.cuts & self.cuts_b
+        for at in range(0, len(texts), TOGETHER):
+            cut = [words_of(b" " + text, cuts) if text else [] for text in texts[at:at + TOGETHER]]
+            found = set(chain.from_iterable(cut))
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            new = [word for word in found if word not in self.known]
+            if new:
+                self.learn(new)
+            for words in cut:
+                parts = list(map(self.known.__getitem__, words))
+                if not parts or None in parts:
+                    rows.append(NO_TOKENS)
+                    continue
+                groups, links, a, b = zip(*parts)
+                rows.append((sum(a), sum(b), "".join(groups)[:-1], np.frombuffer(b"".join(links), np.int32)))
+        return dict(zip(("n_a", "n_b", "groups", "links"), map(list, zip(*rows))))
 
     def ranges(self, text: bytes, size: int) -> list[dict[str, object]]:
         """Ranges of about ``size`` bytes, begun by each vocabulary at a certain cut of its own."""
@@ -208,6 +255,13 @@ class Aligner:
                 for a, next_a, b, next_b in zip(at_a, at_a[1:], at_b, at_b[1:])]
 
 
+def words_of(text: bytes, cuts: np.ndarray) -> list[bytes]:
+    """A text in pieces, cut wherever a cut is certain."""
+    data = np.frombuffer(text, np.uint8)
+    ends = (np.flatnonzero(cuts[data[:-1], data[1:]]) + 1).tolist()
+    return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)])]
+
+
 def next_cut(data: np.ndarray, cuts: np.ndarray, start: int, step: int = 4096) -> int:
     """The first certain cut at or after ``start``; the end of the text, if there is none."""
     while start < len(data):
@@ -279,26 +333,27 @@ def align_documents(docs: DataFrame, vocabulary_file: str, model_file: str, rang
     def stored(table: pa.Table) -> list[Fragment]:
         return [unpacked(fragment) for fragment in table.column("fragment").to_pylist()]
 
-    def join_by(read):
+    def join_by(read, last: bool):
         def join(key: tuple, table: pa.Table) -> pa.Table:
-            table = table.sort_by("part")
-            whole = reduce(_aligner(shared.value).join, read(table))
-            return pa.table({"doc": [key[0].as_py()], "part": pa.array([key[1].as_py()], pa.int32()),
-                             "row": table.column("row").combine_chunks()[:1],
-                             "fragment": pa.array([whole.packed()], pa.binary())})
+            aligner, table = _aligner(shared.value), table.sort_by("part")
+            whole = reduce(aligner.join, read(table))
+            row = table.column("row").combine_chunks()[:1]
+            if last:
+                return pa.table([row, *([value] for value in aligner.result(whole))], schema=result)
+            return pa.table([[key[0].as_py()], [key[1].as_py()], row, [whole.packed()]], schema=joined)
         return join
 
     most, read = -(-(longest + 1) // range_bytes), encoded
-    schema = T.StructType([parts.schema["doc"], parts.schema["part"], parts.schema["row"],
-                           T.StructField("fragment", T.BinaryType())])
+    joined_type = T.StructType([parts.schema["doc"], parts.schema["part"], parts.schema["row"],
+                                T.StructField("fragment", T.BinaryType())])
+    result_type = T.StructType([parts.schema["row"], *T.StructType.fromDDL(RESULTS)])
+    joined, result = to_arrow_schema(joined_type), to_arrow_schema(result_type)
     while most > 1:
-        parts = (parts.withColumn("joined", F.floor(F.col("part") / FAN).cast("int"))
-                 .groupBy("doc", "joined").applyInArrow(join_by(read), schema))
-        most, read = -(-most // FAN), stored
-    whole = map_texts(parts.select("row", "fragment"),
-                      lambda found: _aligner(shared.value).results([unpacked(f) for f in found]),
-                      RESULTS, text="fragment")
-    return short.unionByName(whole.select("row.*", "n_a", "n_b", "groups", "links").drop("__one"))
+        most = -(-most // FAN)
+        parts = (parts.withColumn("joined", F.floor(F.col("part") / FAN).cast("int")).groupBy("doc", "joined")
+                 .applyInArrow(join_by(read, most == 1), result_type if most == 1 else joined_type))
+        read = stored
+    return short.unionByName(parts.select("row.*", "n_a", "n_b", "groups", "links").drop("__one"))
 
 
 def link_counts(aligned: DataFrame, vocabulary_file: str, model_file: str) -> DataFrame:
