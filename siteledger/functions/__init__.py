@@ -3,7 +3,8 @@
 from siteledger.functions.columns import (change_label, change_pct,
                                           change_trend, compact_date,
                                           count_text, date_label,
-                                          is_compact_date, is_decimal_text,
+                                          fits_whole_number, is_compact_date,
+                                          is_decimal_text,
                                           is_integer_text, one_decimal_text,
                                           percent_text, ratio_or_zero,
                                           round2_half_even, source_text,
@@ -11,7 +12,7 @@ from siteledger.functions.columns import (change_label, change_pct,
 
 __all__ = [
     "change_label", "change_pct", "change_trend", "compact_date", "count_text",
-    "date_label", "is_compact_date", "is_decimal_text", "is_integer_text",
+    "date_label", "fits_whole_number", "is_compact_date", "is_decimal_text", "is_integer_text",
     "one_decimal_text", "percent_text", "ratio_or_zero", "round2_half_even",
     "source_text", "truncate_toward_zero", "utc_date",
 ]

@@ -60,10 +60,18 @@ def is_integer_text(text) -> Column:
 
 
 def is_decimal_text(text) -> Column:
-    """A plain decimal number, optionally with an exponent."""
+    """A plain decimal number, optionally with an exponent, that is finite
+    as a double."""
     c = _col(text)
+    finite = F.abs(c.try_cast("double")) < float("inf")
     return (F.coalesce(c.rlike(_DECIMAL_PATTERN), F.lit(False))
-            & c.try_cast("double").isNotNull())
+            & F.coalesce(finite, F.lit(False)))
+
+
+def fits_whole_number(text) -> Column:
+    """A number that ``truncate_toward_zero`` can turn into 64 bits."""
+    return F.coalesce(F.abs(_col(text).try_cast("double")) < 2.0 ** 63,
+                      F.lit(False))
 
 
 def truncate_toward_zero(x) -> Column:

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions import (compact_date, is_compact_date,
+from siteledger.functions import (compact_date, fits_whole_number,
+                                  is_compact_date,
                                   is_decimal_text, is_integer_text,
                                   ratio_or_zero, round2_half_even,
                                   truncate_toward_zero)
@@ -70,7 +71,9 @@ def classify(decoded: DataFrame, report: str) -> DataFrame:
             for i, (name, _) in enumerate(metrics)}
     bad_int = _any([~is_integer_text(mets[n]) for n, k in metrics if k == INT])
     bad_num = _any([~is_decimal_text(mets[n]) for n, k in metrics
-                    if k == FLOAT])
+                    if k == FLOAT]
+                   + [~fits_whole_number(mets[n]) for n, _ in metrics
+                      if n == "conversions"])
     typed = rows.select(
         "*",
         compact_date(date_text).alias("report_date"),

@@ -64,6 +64,7 @@ def visit_buckets(events: DataFrame,
         F.count(F.lit(1)).alias("_events"),
         F.count_if(F.col("is_page_view")).alias("_page_views"),
         F.sum("conversion_credit").alias("_credit"),
+        F.count_if(F.col("conversion_credit") > 0).alias("_conversions"),
         F.min(F.when(F.col("is_page_view"),
                      F.struct("ts", "event_id", "page_path")))
         .alias("_landing")))
@@ -81,7 +82,7 @@ def visit_buckets(events: DataFrame,
                     *[F.col(f"_session.{d}").alias(f"session_{d}")
                       for d in DIMENSIONS],
                     "is_first_session", "_last_ts", "_events", "_page_views",
-                    "_credit", "_landing"))
+                    "_credit", "_conversions", "_landing"))
 
 
 def attribute_sessions(events: DataFrame, buckets: DataFrame,
@@ -116,8 +117,9 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
     """Sum buckets up to one row per session.
 
     ``landing_page`` is the path of the session's first page view (by ``ts``
-    then ``event_id``), NULL when the session has none.  Queries that do not
-    select it pay nothing: the optimizer drops unused aggregates.
+    then ``event_id``), NULL when the session has none; ``is_converted`` says
+    whether an event of the session has a positive conversion credit.  Queries
+    that do not select them pay nothing: the optimizer drops unused aggregates.
     """
     agg = buckets.groupBy(*VISITOR, "session_start",
                           *[f"session_{d}" for d in DIMENSIONS],
@@ -126,6 +128,7 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
         F.sum("_events").alias("events"),
         F.sum("_page_views").alias("page_views"),
         F.sum("_credit").alias("_credit"),
+        F.sum("_conversions").alias("_conversions"),
         F.min("_landing").alias("_landing"))
     duration = F.unix_micros("session_end") - F.unix_micros("session_start")
     engaged = ((duration > ENGAGED_SECONDS * 1_000_000)
@@ -137,6 +140,7 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
         *[F.col(f"session_{d}").alias(d) for d in DIMENSIONS],
         "events", duration.alias("duration_us"), "page_views",
         engaged.alias("is_engaged"), "is_first_session",
+        (F.col("_conversions") > 0).alias("is_converted"),
         F.col("_landing.page_path").alias("landing_page"))
 
 

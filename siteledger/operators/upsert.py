@@ -73,7 +73,7 @@ def upsert_report(spark: SparkSession, path: str, batch: DataFrame,
 
 def replace_report_dates(spark: SparkSession, path: str, rows: DataFrame,
                          report: str, date_from, date_to,
-                         properties: DataFrame, run_ts) -> int:
+                         properties: DataFrame | None, run_ts) -> int:
     """Replace a date range of a store with freshly computed report rows.
 
     ``ingested_at`` becomes ``run_ts``; see ``replace_dates``.
@@ -86,24 +86,27 @@ def replace_report_dates(spark: SparkSession, path: str, rows: DataFrame,
 
 def replace_dates(spark: SparkSession, path: str, rows: DataFrame,
                   schema: StructType, date_from, date_to,
-                  properties: DataFrame) -> int:
+                  properties: DataFrame | None = None) -> int:
     """Replace a date range of a table for some sites; returns the new rows.
 
     For every date in ``date_from..date_to`` and every site in
-    ``properties``, stored rows are dropped and ``rows`` take their place,
-    so stored keys the new rows lack disappear, also where a date ends with
-    no row at all; rows of other sites stay.
+    ``properties`` (all sites when None), stored rows are dropped and ``rows``
+    take their place, so stored keys the new rows lack disappear, also where a
+    date ends with no row at all; rows of other sites stay.
     """
     lo, hi = _date(date_from), _date(date_to)
     dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     fresh = (rows.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
              .select(*[f.name for f in schema.fields])
              .withColumn("_fresh", F.lit(1)))
-    kept = stored_rows(spark, path, schema, dates).join(
-        properties.select("property_id").distinct(), "property_id",
-        "left_anti").withColumn("_fresh", F.lit(0))
+    merged = fresh
+    if properties is not None:
+        kept = stored_rows(spark, path, schema, dates).join(
+            properties.select("property_id").distinct(), "property_id",
+            "left_anti").withColumn("_fresh", F.lit(0))
+        merged = kept.unionByName(fresh)
     seen = Observation("replaced dates")
-    merged = kept.unionByName(fresh).observe(
+    merged = merged.observe(
         seen, F.sum("_fresh").alias("rows"),
         F.collect_set(F.col("report_date").cast("string")).alias("dates"))
     _write_merged(merged, path, schema)

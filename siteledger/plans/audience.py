@@ -1,5 +1,5 @@
-"""Audience jobs over the event log: reach, retention, funnel and a check of
-the stored traffic against the log."""
+"""Audience jobs over the event log: reach, retention, funnel, source credit,
+overlap and durations, and a check of the stored traffic against the log."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions import utc_date
-from siteledger.operators import audience
+from siteledger.operators import attribution, audience, date_summaries
 from siteledger.operators.sessions import sessionize
 from siteledger.plans.event_log import web_events
 from siteledger.plans.responses import upsert_traffic
 from siteledger.schemas import PROPERTIES
+from siteledger.session import workspace_dir
 from siteledger.sources.tables import input_path, read_table
 
 
@@ -39,3 +40,40 @@ def reconcile_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.reconcile_traffic(upsert_traffic(spark, data_dir),
                                       sessionize(web_events(spark, data_dir)),
                                       properties)
+
+
+def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting visitors credited to the sources that their paths depend on."""
+    return attribution.data_driven_attribution(
+        sessionize(web_events(spark, data_dir)))
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str,
+            store) -> DataFrame:
+    """Visits of the whole log, summed up date by date in a stored table."""
+    path = workspace_dir(spark, name)
+    store(sessionize(web_events(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def campaign_reach(spark: SparkSession, data_dir: str, date_from="2026-03-01",
+                   date_to="2026-03-31") -> DataFrame:
+    """Exact distinct visitors per campaign over a date range."""
+    stored = _stored(spark, data_dir, "reach", date_summaries.store_reach)
+    return date_summaries.campaign_reach(stored, date_from, date_to)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str,
+                     date_from="2026-03-01", date_to="2026-03-31") -> DataFrame:
+    """Estimated visitors that each two sources share over a date range."""
+    stored = _stored(spark, data_dir, "source-sketches",
+                     date_summaries.store_source_sketches)
+    return date_summaries.audience_overlap(stored, date_from, date_to)
+
+
+def visit_durations(spark: SparkSession, data_dir: str,
+                    date_from="2026-03-01", date_to="2026-03-31") -> DataFrame:
+    """Typical and long visit durations per source over a date range."""
+    stored = _stored(spark, data_dir, "source-sketches",
+                     date_summaries.store_source_sketches)
+    return date_summaries.visit_durations(stored, date_from, date_to)

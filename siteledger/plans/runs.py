@@ -23,10 +23,14 @@ from siteledger.operators.restate import (REPORTS, apply_responses,
 from siteledger.operators.summary import daily_summary
 from siteledger.operators.upsert import (replace_dates, replace_report_dates,
                                          seed_store)
+from siteledger.operators.window_visits import (carried_first_seen,
+                                                carry_first_seen, first_seen,
+                                                window_buckets)
 from siteledger.plans.event_log import web_events
 from siteledger.plans.responses import responses, store
 from siteledger.schemas import LOAD_LOG, STORES, SUMMARY
 from siteledger.session import workspace_dir
+from siteledger.sources.events import midnight
 from siteledger.sources.responses import decode_report
 from siteledger.sources.tables import (read_table, scan_table, table_exists,
                                        window_bounds)
@@ -61,12 +65,17 @@ def rolling_refresh(spark: SparkSession, data_dir: str, as_of=None,
     return scan_table(read_summary(spark, root), lo, hi)
 
 
-def _window_reports(events: DataFrame, lo, hi) -> dict[str, DataFrame]:
-    """The four reports over shared visits, which are built and stored once."""
+def _all_visits(events: DataFrame) -> DataFrame:
+    """Visits of the whole log, built and stored once."""
     buckets = sessions.visit_buckets(events)
     path = workspace_dir(events.sparkSession, "visits")
     buckets.write.parquet(path)
-    buckets = events.sparkSession.read.schema(buckets.schema).parquet(path)
+    return events.sparkSession.read.schema(buckets.schema).parquet(path)
+
+
+def _reports(events: DataFrame, buckets: DataFrame, lo=None,
+             hi=None) -> dict[str, DataFrame]:
+    """The four reports over shared visits."""
     return {
         "traffic": reports.traffic_report(events, lo, hi, buckets),
         "events": reports.events_report(events, lo, hi),
@@ -92,9 +101,10 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
                            run_ts=None) -> DataFrame:
     """The daily run on the raw event log for run date ``as_of``.
 
-    Visits are built from the whole log; the four reports are computed for
-    the four-date window and replace those dates in the stores for every
-    site present in the log.  The summary is restated from the new rows.
+    Visits are built from the events around the four-date window, and are
+    those of the whole log (see ``window_buckets``).  The four reports replace
+    the window's dates in the stores for every site present in the log.  The
+    summary is restated from the new rows.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     if root is None:
@@ -105,7 +115,8 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
     sites = events.select("property_id").distinct().checkpoint()
     _each_report(lambda report, rows: replace_report_dates(
         spark, store_path(root, report), rows, report, lo, hi, sites, run_ts),
-        _window_reports(events, lo, hi))
+        _reports(events, window_buckets(events, first_seen(events), lo, hi),
+                 lo, hi))
     traffic = read_store(spark, root, "traffic").join(sites, "property_id",
                                                       "left_semi")
     conversions = read_store(spark, root, "conversions").join(
@@ -130,7 +141,7 @@ def full_rebuild_events(spark: SparkSession, data_dir: str,
     _each_report(lambda report, rows: seed_store(
         spark, rows.withColumn("ingested_at", F.lit(run_ts).cast("timestamp")),
         store_path(root, report), STORES[report][3]),
-        _window_reports(events, None, None))
+        _reports(events, _all_visits(events)))
     summary = daily_summary(read_store(spark, root, "traffic"),
                             read_store(spark, root, "conversions"),
                             run_ts=run_ts)
@@ -208,6 +219,61 @@ def daily_run_replay(spark: SparkSession, data_dir: str,
     return replay_runs(spark, responses(spark, data_dir), root)
 
 
+def run_events(spark: SparkSession, events: DataFrame, root: str,
+               run_date: dt.date, since: dt.date | None, run_ts) -> None:
+    """The daily run of one date, with what the runs before it have kept.
+
+    Known are the events received until the end of the run date.  Those received
+    after the end of ``since``, the date of the last run, update the table of
+    first-seen times; else only the events around the window are read.
+    """
+    known = events.where(F.col("received_at") < F.lit(midnight(run_date, 1)))
+    arrivals = known if since is None else known.where(
+        F.col("received_at") >= F.lit(midnight(since, 1)))
+    seen = f"{root}/first_seen"
+    carry_first_seen(spark, seen, arrivals, run_date)
+    lo, hi = window_bounds(run_date)
+    buckets = window_buckets(known, carried_first_seen(spark, seen, run_date), lo,
+                             hi)
+    _each_report(lambda report, rows: replace_report_dates(
+        spark, store_path(root, report), rows, report, lo, hi, None, run_ts),
+        _reports(known, buckets, lo, hi))
+    summary = daily_summary(read_store(spark, root, "traffic"),
+                            read_store(spark, root, "conversions"), lo, hi,
+                            run_ts)
+    replace_dates(spark, summary_path(root), summary, SUMMARY, lo, hi)
+
+
+def replay_event_runs(spark: SparkSession, events: DataFrame, root: str,
+                      run_ts=None) -> DataFrame:
+    """Run every date of the log and the three after it, in date order.
+
+    Each finished run leaves a mark, so that a replay that was stopped goes on
+    with the first run not completed.  Returns the final summary.
+    """
+    first, last = events.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        return read_summary(spark, root)
+    first, last = (t.astimezone(dt.timezone.utc).date() for t in (first, last))
+    dates = [first + dt.timedelta(days=i)
+             for i in range((last - first).days + 4)]
+    since = None
+    for run_date in dates:
+        mark = f"{root}/finished_runs/run_date={run_date}"
+        if not table_exists(spark, mark):
+            run_events(spark, events, root, run_date, since,
+                       run_ts or dt.datetime.now(dt.timezone.utc))
+            spark.range(1).coalesce(1).write.mode("overwrite").parquet(mark)
+        since = run_date
+    return read_summary(spark, root)
+
+
+def event_run_replay(spark: SparkSession, data_dir: str,
+                     root: str | None = None) -> DataFrame:
+    """The summary as daily runs on the event log would have left it."""
+    root = root or workspace_dir(spark, "event_run_replay")
+    return replay_event_runs(spark, web_events(spark, data_dir), root)
+
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that each run of the replay submitted to each stored table."""

@@ -15,7 +15,7 @@ from siteledger.operators.restate import REPORTS, read_store, seed_stores
 from siteledger.plans.responses import store
 from siteledger.session import workspace_dir
 from siteledger.sources.tables import input_path
-from siteledger.streaming import daily_events, restatements
+from siteledger.streaming import daily_events, finished_visits, restatements
 from siteledger.streaming.sources import event_stream, response_stream
 
 
@@ -74,3 +74,16 @@ def merge_event_sketches(spark: SparkSession, data_dir: str,
         spark, stream, root, f"{root}/_checkpoint").awaitTermination()
     return daily_events.merge_sketches(
         daily_events.read_event_sketches(spark, root), start, end)
+
+
+def stream_finished_visits(spark: SparkSession, data_dir: str,
+                           root: str | None = None,
+                           max_files_per_trigger: int | None = None
+                           ) -> DataFrame:
+    """Every visit of the event stream that can no longer change."""
+    root = root or workspace_dir(spark, "stream_finished_visits")
+    stream = event_stream(spark, input_path(data_dir, "web_events"),
+                          max_files_per_trigger)
+    finished_visits.run_finished_visits(
+        stream, f"{root}/visits", f"{root}/_checkpoint").awaitTermination()
+    return finished_visits.read_finished_visits(spark, f"{root}/visits")

@@ -18,7 +18,8 @@ def read_web_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WEB_EVENTS).parquet(path)
 
 
-def _midnight(d, days: int = 0) -> dt.datetime:
+def midnight(d, days: int = 0) -> dt.datetime:
+    """The start of a date, or of the date some days later, in UTC."""
     date = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
     return dt.datetime.combine(date + dt.timedelta(days=days), dt.time(0),
                                tzinfo=dt.timezone.utc)
@@ -32,9 +33,9 @@ def between_dates(events: DataFrame, date_from=None,
     the range are skipped (the filter shows in ``PushedFilters``).
     """
     if date_from is not None:
-        events = events.where(F.col("ts") >= F.lit(_midnight(date_from)))
+        events = events.where(F.col("ts") >= F.lit(midnight(date_from)))
     if date_to is not None:
-        events = events.where(F.col("ts") < F.lit(_midnight(date_to, 1)))
+        events = events.where(F.col("ts") < F.lit(midnight(date_to, 1)))
     return events
 
 
