@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.operators import kpis
+from siteledger.operators import data_quality, kpis, summary
+from siteledger.plans.responses import upsert_conversions, upsert_traffic
 from siteledger.plans.stores import daily_summary
 from siteledger.schemas import PROPERTIES
 from siteledger.session import workspace_dir
@@ -73,3 +74,9 @@ def dashboard_load(spark: SparkSession, data_dir: str,
         feed.unpersist()
     return spark.read.parquet(f"{root}/readouts").select(
         *kpis.READOUT_COLUMNS)
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that break their site's weekly pattern, with all responses applied."""
+    return data_quality.unusual_days(summary.daily_summary(
+        upsert_traffic(spark, data_dir), upsert_conversions(spark, data_dir)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.operators import reports, sessions
+from siteledger.operators import data_quality, page_flow, reports, sessions
 from siteledger.session import workspace_dir
 from siteledger.sources import events as event_source
 from siteledger.sources.tables import input_path, read_table
@@ -107,6 +107,21 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_daily_users(web_events(spark, data_dir))
 
 
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of pages that many visits view one after another."""
+    return page_flow.frequent_page_paths(web_events(spark, data_dir))
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages by how strongly visitors' moves lead to them."""
+    return page_flow.page_importance(web_events(spark, data_dir))
+
+
+def late_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a date's events and visitors are after each further day."""
+    return data_quality.late_data_profile(web_events(spark, data_dir))
+
+
 # Reference SQL (DuckDB, input tables registered as views by name) for the
 # events report: each event_id once, dated by the UTC date of ts.
 EVENTS_REPORT_SQL = """

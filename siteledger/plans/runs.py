@@ -8,6 +8,7 @@ as a scheduled run updates the production stores.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -25,6 +26,7 @@ from siteledger.operators.upsert import (replace_dates, replace_report_dates,
                                          seed_store)
 from siteledger.operators.window_visits import (carried_first_seen,
                                                 carry_first_seen, first_seen,
+                                                mark_first_visits,
                                                 window_buckets)
 from siteledger.plans.event_log import web_events
 from siteledger.plans.responses import responses, store
@@ -74,25 +76,27 @@ def _all_visits(events: DataFrame) -> DataFrame:
 
 
 def _reports(events: DataFrame, buckets: DataFrame, lo=None,
-             hi=None) -> dict[str, DataFrame]:
-    """The four reports over shared visits."""
+             hi=None) -> dict[str, Callable[[], DataFrame]]:
+    """The four reports over shared visits, each planned when it is called for."""
     return {
-        "traffic": reports.traffic_report(events, lo, hi, buckets),
-        "events": reports.events_report(events, lo, hi),
-        "pages": reports.pages_report(events, lo, hi),
-        "conversions": reports.conversions_report(events, lo, hi, buckets),
+        "traffic": lambda: reports.traffic_report(events, lo, hi, buckets),
+        "events": lambda: reports.events_report(events, lo, hi),
+        "pages": lambda: reports.pages_report(events, lo, hi),
+        "conversions": lambda: reports.conversions_report(events, lo, hi,
+                                                          buckets),
     }
 
 
-def _each_report(write, frames: dict[str, DataFrame]) -> None:
-    """Write the four report tables as concurrent Spark jobs.
+def _each_report(write, reports: dict[str, Callable[[], DataFrame]]) -> None:
+    """Plan and write the four report tables as concurrent Spark jobs.
 
     The writes are independent, so submitting them from separate threads
     lets the scheduler overlap their stages instead of running four jobs in
     turn; the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        for future in [pool.submit(write, r, df) for r, df in frames.items()]:
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        for future in [pool.submit(lambda r=r, plan=plan: write(r, plan()))
+                       for r, plan in reports.items()]:
             future.result()
 
 
@@ -115,8 +119,8 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
     sites = events.select("property_id").distinct().checkpoint()
     _each_report(lambda report, rows: replace_report_dates(
         spark, store_path(root, report), rows, report, lo, hi, sites, run_ts),
-        _reports(events, window_buckets(events, first_seen(events), lo, hi),
-                 lo, hi))
+        _reports(events, mark_first_visits(window_buckets(events, lo, hi),
+                                           first_seen(events)), lo, hi))
     traffic = read_store(spark, root, "traffic").join(sites, "property_id",
                                                       "left_semi")
     conversions = read_store(spark, root, "conversions").join(
@@ -231,10 +235,13 @@ def run_events(spark: SparkSession, events: DataFrame, root: str,
     arrivals = known if since is None else known.where(
         F.col("received_at") >= F.lit(midnight(since, 1)))
     seen = f"{root}/first_seen"
-    carry_first_seen(spark, seen, arrivals, run_date)
     lo, hi = window_bounds(run_date)
-    buckets = window_buckets(known, carried_first_seen(spark, seen, run_date), lo,
-                             hi)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        carried = pool.submit(carry_first_seen, spark, seen, arrivals, run_date)
+        visits = pool.submit(window_buckets, known, lo, hi)
+        carried.result()
+    buckets = mark_first_visits(visits.result(),
+                                carried_first_seen(spark, seen, run_date))
     _each_report(lambda report, rows: replace_report_dates(
         spark, store_path(root, report), rows, report, lo, hi, None, run_ts),
         _reports(known, buckets, lo, hi))

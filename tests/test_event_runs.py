@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from siteledger.operators.reports import conversions_report, traffic_report
 from siteledger.operators.sessions import sessionize, visit_buckets, sessions_from_buckets
 from siteledger.operators.summary import daily_summary
-from siteledger.operators.window_visits import first_seen, window_buckets
+from siteledger.operators.window_visits import first_seen, mark_first_visits, window_buckets
 from siteledger.plans import runs
 from siteledger.sources.events import midnight
 
@@ -28,7 +28,7 @@ def test_window_visits_are_those_of_the_whole_log(spark, scratch):
     events = frame(spark, rows)
     lo, hi = dt.date(2024, 3, 5), dt.date(2024, 3, 6)
     inside = F.col("report_date").between(lo, hi)
-    buckets = window_buckets(events, first_seen(events), lo, hi)
+    buckets = mark_first_visits(window_buckets(events, lo, hi), first_seen(events))
     assert rows_of(sessions_from_buckets(buckets).where(inside)) \
         == rows_of(sessions_from_buckets(visit_buckets(events)).where(inside))
     touched = F.date_trunc("day", F.timestamp_seconds(F.col("_bucket") * 1800)).between(lo, hi)
