@@ -43,22 +43,18 @@ def _bucket(gap_minutes: int) -> Column:
     return F.floor(F.unix_micros("ts") / F.lit(gap_minutes * 60_000_000))
 
 
-def visit_buckets(events: DataFrame,
-                  gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per visitor and time bucket with events, and its session.
+def summed_buckets(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                   revenue: bool = False) -> DataFrame:
+    """Distinct events of known visitors, summed up by time bucket.
 
-    ``session_start`` and ``session_<dimension>`` come from the session's
-    first event, NULLs and text kept exactly; ``is_first_session`` marks the
-    visitor's first session on the site within the given log.  The other
-    columns sum up the bucket.  Events with a NULL ``user_id`` or ``ts`` are
-    left out.
+    Summaries of different events of a bucket add up.
     """
     known = distinct_events(
         events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()),
         [*VISITOR, "ts", *DIMENSIONS, "is_page_view", "page_path",
-         "conversion_credit"])
-    buckets = (known.withColumn("_bucket", _bucket(gap_minutes))
-               .groupBy(*BUCKET).agg(
+         "conversion_credit", *["revenue"] * revenue])
+    return (known.withColumn("_bucket", _bucket(gap_minutes))
+            .groupBy(*BUCKET).agg(
         F.min(F.struct("ts", "event_id", *DIMENSIONS)).alias("_first"),
         F.max("ts").alias("_last_ts"),
         F.count(F.lit(1)).alias("_events"),
@@ -67,7 +63,27 @@ def visit_buckets(events: DataFrame,
         F.count_if(F.col("conversion_credit") > 0).alias("_conversions"),
         F.min(F.when(F.col("is_page_view"),
                      F.struct("ts", "event_id", "page_path")))
-        .alias("_landing")))
+        .alias("_landing"),
+        *[F.sum("revenue").alias("_revenue")] * revenue))
+
+
+def visit_buckets(events: DataFrame,
+                  gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per visitor and time bucket with events, and its session.
+
+    ``session_start`` and ``session_<dimension>`` come from the session's
+    first event, NULLs and text kept exactly; ``is_first_session`` marks the
+    visitor's first session on the site within the given log.  The other
+    columns sum up the bucket.  Events with a NULL ``user_id`` or ``ts`` are
+    left out.
+    """
+    return buckets_with_sessions(summed_buckets(events, gap_minutes),
+                                 gap_minutes)
+
+
+def buckets_with_sessions(buckets: DataFrame,
+                          gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Attach to each of a visitor's buckets the session it belongs to."""
     in_order = Window.partitionBy(*VISITOR).orderBy("_bucket")
     previous = F.lag("_last_ts").over(in_order)
     idle = F.unix_micros("_first.ts") - F.unix_micros(previous)
@@ -81,8 +97,9 @@ def visit_buckets(events: DataFrame,
             .select(*BUCKET, F.col("_session.ts").alias("session_start"),
                     *[F.col(f"_session.{d}").alias(f"session_{d}")
                       for d in DIMENSIONS],
-                    "is_first_session", "_last_ts", "_events", "_page_views",
-                    "_credit", "_conversions", "_landing"))
+                    "is_first_session",
+                    *[c for c in buckets.columns if c not in BUCKET
+                      and c != "_first"]))
 
 
 def attribute_sessions(events: DataFrame, buckets: DataFrame,

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from siteledger.operators.merge import merge_latest, replace_rows
 from siteledger.schemas import STORES, SUMMARY, SUMMARY_KEY
-from siteledger.sources.tables import read_table, table_exists, write_dates
+from siteledger.sources.tables import (holds_data, read_table, table_exists,
+                                       write_dates)
 
 
 def touched_dates(batch: DataFrame) -> list[dt.date]:
@@ -114,7 +115,7 @@ def replace_dates(spark: SparkSession, path: str, rows: DataFrame,
     none = spark.createDataFrame([], schema).drop("report_date")
     for date in set(map(str, dates)) - set(seen.get["dates"]):
         partition = f"{path}/report_date={date}"
-        if table_exists(spark, partition):
+        if holds_data(spark, partition):
             none.write.mode("overwrite").parquet(partition)
     return int(seen.get["rows"] or 0)
 

@@ -15,7 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions import utc_date
 from siteledger.operators import parse, reports, sessions
+from siteledger.operators.profiles import read_profiles, update_profiles
 from siteledger.operators.restate import (REPORTS, apply_responses,
                                           read_store, read_summary,
                                           restate_summary, seed_stores,
@@ -282,6 +284,32 @@ def event_run_replay(spark: SparkSession, data_dir: str,
     return replay_event_runs(spark, web_events(spark, data_dir), root)
 
 
+def replay_profile_runs(spark: SparkSession, events: DataFrame,
+                        root: str) -> DataFrame:
+    """Take in each date's arrivals in date order; the final visitor table.
+
+    A date is done once its profiles are written, so a replay that was stopped
+    goes on with the first date that lacks them.
+    """
+    arrived = utc_date("received_at")
+    dates = sorted(r[0] for r in events.select(arrived).distinct().collect()
+                   if r[0] is not None)
+    for date in dates:
+        if not table_exists(spark, f"{root}/profiles/run_date={date}"):
+            arrivals = events.where(
+                (F.col("received_at") >= F.lit(midnight(date)))
+                & (F.col("received_at") < F.lit(midnight(date, 1))))
+            update_profiles(spark, root, arrivals, date)
+    return read_profiles(spark, root)
+
+
+def visitor_profiles(spark: SparkSession, data_dir: str,
+                     root: str | None = None) -> DataFrame:
+    """One row per visitor, kept by daily runs on newly arrived events."""
+    root = root or workspace_dir(spark, "visitor_profiles")
+    return replay_profile_runs(spark, web_events(spark, data_dir), root)
+
+
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that each run of the replay submitted to each stored table."""
     root = workspace_dir(spark, "load_log")

@@ -65,28 +65,38 @@ def write_dates(df: DataFrame, path: str, partition_col: str = "report_date",
     """Write a table partitioned by date, rewriting only the dates present.
 
     Dynamic partition overwrite replaces the partitions the frame holds and
-    leaves all other dates alone.  ``replace_all`` rewrites the whole table.
+    leaves all other dates alone.  ``replace_all`` rewrites the whole table, as
+    the first write does, which also marks the table as committed.
     Rows are gathered by date first, so a date gets few files however many
     tasks computed it; Spark splits a date that is too large for one task.
     """
-    writer = df.hint("rebalance", F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col)
-    if not replace_all:
+    writer = (df.hint("rebalance", F.col(partition_col)).write
+              .mode("overwrite").partitionBy(partition_col))
+    if not replace_all and table_exists(df.sparkSession, path):
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` has been committed.
-
-    A write that was stopped leaves only temporary files, whose names begin
-    with an underscore or a dot.
-    """
+def _visible_names(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
-        return False
-    names = [entry.getPath().getName() for entry in fs.listStatus(jpath)]
-    return any(name == "_SUCCESS" or name[0] not in "_." for name in names)
+        return []
+    return [entry.getPath().getName() for entry in fs.listStatus(jpath)]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a write of the table at ``path`` has been committed.
+
+    A write that was stopped, even while committing, leaves no success mark.
+    """
+    return "_SUCCESS" in _visible_names(spark, path)
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds data or partitions, as one of a table's
+    partitions does; temporary files begin with an underscore or a dot."""
+    return any(name[0] not in "_." for name in _visible_names(spark, path))

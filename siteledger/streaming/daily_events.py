@@ -29,7 +29,8 @@ from pyspark.sql.types import (BinaryType, DateType, LongType, StringType,
 
 from siteledger.functions import utc_date
 from siteledger.operators.upsert import touched_dates
-from siteledger.sources.tables import read_table, table_exists, write_dates
+from siteledger.sources.tables import (holds_data, read_table, table_exists,
+                                       write_dates)
 
 LATE_DAYS = 3
 REPORT_KEY = ["property_id", "report_date", "event_name"]
@@ -89,7 +90,7 @@ def count_once(spark: SparkSession, batch: DataFrame, batch_id: int,
     dates = touched_dates(fresh)
     if not dates:
         return spark.createDataFrame([], LEDGER)
-    if table_exists(spark, ledger_path):
+    if holds_data(spark, ledger_path):
         counted = (read_table(spark, ledger_path, LEDGER)
                    .where(F.col("report_date").isin(dates)
                           & (F.col("batch_id") != batch_id))
@@ -98,7 +99,7 @@ def count_once(spark: SparkSession, batch: DataFrame, batch_id: int,
     (fresh.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date", "batch_id").parquet(ledger_path))
-    if not table_exists(spark, ledger_path):
+    if not holds_data(spark, ledger_path):
         return spark.createDataFrame([], LEDGER)
     return (read_table(spark, ledger_path, LEDGER)
             .where(F.col("report_date").isin(dates)

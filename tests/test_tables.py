@@ -132,5 +132,8 @@ def test_a_stopped_write_is_no_table(spark, scratch):
     from siteledger.sources.tables import table_exists
     spark.range(1).write.parquet(f"{scratch}/_temporary/0")
     assert not table_exists(spark, scratch)
+    # Stopped while committing: one date is in place, the success mark isn't.
+    spark.range(1).write.parquet(f"{scratch}/report_date=2024-03-01")
+    assert not table_exists(spark, scratch)
     spark.range(1).write.parquet(f"{scratch}-whole")
     assert table_exists(spark, f"{scratch}-whole")

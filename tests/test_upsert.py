@@ -5,12 +5,13 @@ and the replace-dates variant removes keys the newer answer lacks."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from siteledger.operators import merge, upsert
 from siteledger.operators.parse import nonzero_conversions
 from siteledger.operators.upsert import replace_dates
 from siteledger.sources.tables import write_dates
-from siteledger.schemas import CONVERSION_STORE
+from siteledger.schemas import CONVERSION_STORE, STORES
 
 from helpers import d
 
@@ -106,14 +107,27 @@ def test_replace_dates_removes_keys_the_answer_lacks(spark):
 
 
 @pytest.mark.parametrize("report", ["traffic", "events", "pages"])
-def test_other_stores_share_the_merge(spark, report):
-    from siteledger.schemas import STORES
+def test_other_stores_replace_values_and_times(spark, scratch, report):
+    """A stored key takes all metrics and the time of its newest response, a new one is added, others stay."""
     _, key, metrics, schema = STORES[report]
-    stored = spark.createDataFrame([], schema)
-    assert merge.merge_report(stored, stored.withColumnRenamed(
-        "ingested_at", "fetched_at").withColumn("response_id",
-                                                stored["property_id"]),
-        report).count() == 0
+    names = key[2:]
+
+    def row(name, date, value, at):
+        values = dict.fromkeys(names, "same") | {names[0]: name, "property_id": 1, "report_date": d(date)}
+        values |= {m: float(value) if schema[m].dataType.typeName() == "double" else value for m in metrics}
+        return values | {"ingested_at": at}
+
+    def table(rows):
+        return spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema)
+
+    stored = [row("kept", "2024-03-01", 1, T1), row("old", "2024-03-02", 2, T1), row("kept", "2024-03-02", 3, T1)]
+    batch = [row("old", "2024-03-02", 9, T2), row("new", "2024-03-02", 8, T2), row("new", "2024-03-03", 7, T2)]
+    write_dates(table(stored), scratch, replace_all=True)
+    landed = table(batch).withColumnRenamed("ingested_at", "fetched_at").withColumn("response_id", F.lit(5))
+    for _ in range(2):
+        assert upsert.upsert_report(spark, scratch, landed, report) == 3
+        found = spark.read.schema(schema).parquet(scratch).select(*schema.names).collect()
+        assert sorted(map(str, found)) == sorted(map(str, table([stored[0], stored[2], *batch]).collect()))
 
 
 def test_replaced_dates_may_end_empty(spark, scratch):
