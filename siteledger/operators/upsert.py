@@ -93,7 +93,8 @@ def replace_dates(spark: SparkSession, path: str, rows: DataFrame,
     For every date in ``date_from..date_to`` and every site in
     ``properties`` (all sites when None), stored rows are dropped and ``rows``
     take their place, so stored keys the new rows lack disappear, also where a
-    date ends with no row at all; rows of other sites stay.
+    date ends with no row at all; rows of other sites stay.  If ``properties``
+    has a report_date, only that date of the site is replaced.
     """
     lo, hi = _date(date_from), _date(date_to)
     dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
@@ -102,8 +103,9 @@ def replace_dates(spark: SparkSession, path: str, rows: DataFrame,
              .withColumn("_fresh", F.lit(1)))
     merged = fresh
     if properties is not None:
+        place = [c for c in SUMMARY_KEY if c in properties.columns]
         kept = stored_rows(spark, path, schema, dates).join(
-            properties.select("property_id").distinct(), "property_id",
+            properties.select(*place).distinct(), place,
             "left_anti").withColumn("_fresh", F.lit(0))
         merged = kept.unionByName(fresh)
     seen = Observation("replaced dates")

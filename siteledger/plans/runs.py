@@ -77,8 +77,8 @@ def _all_visits(events: DataFrame) -> DataFrame:
     return events.sparkSession.read.schema(buckets.schema).parquet(path)
 
 
-def _reports(events: DataFrame, buckets: DataFrame, lo=None,
-             hi=None) -> dict[str, Callable[[], DataFrame]]:
+def window_reports(events: DataFrame, buckets: DataFrame, lo=None, hi=None
+                   ) -> dict[str, Callable[[], DataFrame]]:
     """The four reports over shared visits, each planned when it is called for."""
     return {
         "traffic": lambda: reports.traffic_report(events, lo, hi, buckets),
@@ -89,7 +89,7 @@ def _reports(events: DataFrame, buckets: DataFrame, lo=None,
     }
 
 
-def _each_report(write, reports: dict[str, Callable[[], DataFrame]]) -> None:
+def each_report(write, reports: dict[str, Callable[[], DataFrame]]) -> None:
     """Plan and write the four report tables as concurrent Spark jobs.
 
     The writes are independent, so submitting them from separate threads
@@ -119,9 +119,9 @@ def rolling_refresh_events(spark: SparkSession, data_dir: str,
     lo, hi = window_bounds(as_of)
     events = web_events(spark, data_dir)
     sites = events.select("property_id").distinct().checkpoint()
-    _each_report(lambda report, rows: replace_report_dates(
+    each_report(lambda report, rows: replace_report_dates(
         spark, store_path(root, report), rows, report, lo, hi, sites, run_ts),
-        _reports(events, mark_first_visits(window_buckets(events, lo, hi),
+        window_reports(events, mark_first_visits(window_buckets(events, lo, hi),
                                            first_seen(events)), lo, hi))
     traffic = read_store(spark, root, "traffic").join(sites, "property_id",
                                                       "left_semi")
@@ -144,10 +144,10 @@ def full_rebuild_events(spark: SparkSession, data_dir: str,
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     root = root or workspace_dir(spark, "full_rebuild_events")
     events = web_events(spark, data_dir)
-    _each_report(lambda report, rows: seed_store(
+    each_report(lambda report, rows: seed_store(
         spark, rows.withColumn("ingested_at", F.lit(run_ts).cast("timestamp")),
         store_path(root, report), STORES[report][3]),
-        _reports(events, _all_visits(events)))
+        window_reports(events, _all_visits(events)))
     summary = daily_summary(read_store(spark, root, "traffic"),
                             read_store(spark, root, "conversions"),
                             run_ts=run_ts)
@@ -244,9 +244,9 @@ def run_events(spark: SparkSession, events: DataFrame, root: str,
         carried.result()
     buckets = mark_first_visits(visits.result(),
                                 carried_first_seen(spark, seen, run_date))
-    _each_report(lambda report, rows: replace_report_dates(
+    each_report(lambda report, rows: replace_report_dates(
         spark, store_path(root, report), rows, report, lo, hi, None, run_ts),
-        _reports(known, buckets, lo, hi))
+        window_reports(known, buckets, lo, hi))
     summary = daily_summary(read_store(spark, root, "traffic"),
                             read_store(spark, root, "conversions"), lo, hi,
                             run_ts)
