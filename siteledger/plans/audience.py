@@ -3,11 +3,14 @@ overlap and durations, and a check of the stored traffic against the log."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions import utc_date
-from siteledger.operators import attribution, audience, date_summaries
+from siteledger.operators import (attribution, audience, date_summaries,
+                                  propensity)
 from siteledger.operators.sessions import sessionize
 from siteledger.plans.event_log import web_events
 from siteledger.plans.responses import upsert_traffic
@@ -77,3 +80,10 @@ def visit_durations(spark: SparkSession, data_dir: str,
     stored = _stored(spark, data_dir, "source-sketches",
                      date_summaries.store_source_sketches)
     return date_summaries.visit_durations(stored, date_from, date_to)
+
+
+def likely_converters(spark: SparkSession, data_dir: str,
+                      as_of=dt.datetime(2026, 3, 18, tzinfo=dt.timezone.utc)
+                      ) -> DataFrame:
+    """Chance of each known visitor to convert in the two weeks after a time."""
+    return propensity.likely_converters(web_events(spark, data_dir), as_of)
