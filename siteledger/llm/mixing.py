@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.text import with_results, word_count
 
+#: Blocks of a mix.  A larger mix has longer blocks, as draws are exact up to twice this number.
+MOST_BLOCKS = 500_000_000
 #: Pieces in which the stream of each source is ordered and summed up.
 STREAM_PIECES = 1024
 
@@ -59,21 +61,12 @@ def split_quotas(quotas: np.ndarray, shards: int, draw: np.random.Generator) ->
     for i, quota in enumerate(quotas):
         rest -= int(quota)
         if rest_of_draw and quota:
-            taken[i] = _hypergeometric(draw, int(quota), rest, rest_of_draw)
+            taken[i] = draw.hypergeometric(int(quota), rest, rest_of_draw)
         rest_of_draw -= int(taken[i])
     return np.vstack([split_quotas(taken, left, draw),
                       split_quotas(quotas - taken, shards - left, draw)])
 
 
-def _hypergeometric(draw: np.random.Generator, good: int, bad: int, count: int) -> int:
-    """One hypergeometric draw; beyond numpy's range its normal limit is used."""
-    if good + bad < 1_000_000_000:
-        return int(draw.hypergeometric(good, bad, count))
-    whole, part = good + bad, good / (good + bad)
-    spread = math.sqrt(count * part * (1 - part) * (whole - count) / (whole - 1))
-    return min(max(round(draw.normal(count * part, spread)), count - bad, 0), good, count)
-
-
 def _permutation_step(n: int) -> int:
     """A step near the golden section of n that visits all of 0..n-1 before it repeats."""
     step = max(1, round(n * 0.6180339887))
@@ -116,6 +109,7 @@ def place_in_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     targets = target_words(sizes, [weights[i % len(weights)] for i in range(len(sources))],
                            share * sum(sizes), max_repeats)
     words = [round(t) for t in targets]
+    block_words = max(block_words, -(-sum(words) // MOST_BLOCKS))
     quotas = np.array([-(-w // block_words) for w in words], dtype=np.int64)
     ends = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0)
     plan = spark.createDataFrame(

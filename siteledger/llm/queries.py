@@ -45,10 +45,11 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
+    """How much of each document, and where, a mix of all sources weighted 5, 2, 1 in turn takes."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
     taken = F.aggregate("placements", F.lit(0).cast("long"), lambda total, p: total + p["words"])
-    return place_in_mix(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return place_in_mix(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"),
+                                     "placements")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,17 @@ def test_mix_meets_targets(documents, odd_rows):
     assert draw_mix(documents([])).count() == 0
 
 
+def test_shards_hold_what_the_tree_deals_out(documents):
+    """With documents of one word and blocks of one, each shard's words are its blocks."""
+    sizes = {"a": 90, "b": 40, "c": 25}
+    rows = [(i, "w", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    placed = place_in_mix(documents(rows), block_words=1, shards=6, seed=5).collect()
+    found = Counter((p.shard, r.source) for r in placed for p in r.placements)
+    quotas = np.array([next(round(r.target) for r in placed if r.source == s) for s in sizes])
+    dealt = split_quotas(quotas, 6, np.random.default_rng(5))
+    assert [[found[shard, s] for s in sizes] for shard in range(6)] == dealt.tolist()
+
+
 def test_shards_are_balanced_and_gapless(spark):
     draw = random.Random(4)
     rows = [(draw.choice([None, 1, 2, i]), draw.randint(1, 50)) for i in range(2000)]
