@@ -24,8 +24,9 @@ from siteledger.llm.text import with_results, word_count
 
 #: Blocks of a mix.  A larger mix has longer blocks, as draws are exact up to twice this number.
 MOST_BLOCKS = 500_000_000
-#: Pieces in which the stream of each source is ordered and summed up.
-STREAM_PIECES = 1024
+#: Documents of a piece, on average.  The stream of a source is ordered and summed up piece by
+#: piece, so that no task sorts more than this, however large the source is.
+PIECE_ROWS = 20_000
 
 
 def target_words(sizes: list[int], weights: list[float], total: float,
@@ -98,7 +99,10 @@ def place_in_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         "__size": word_count(F.col("text")),
         "__source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
         "__order": F.xxhash64(F.lit(seed), F.col("doc_id")),
-    }).withColumn("__piece", F.pmod(F.shiftrightunsigned("__order", 20), F.lit(STREAM_PIECES)))
+    })
+    counts = keyed.groupBy("__source").agg(F.ceil(F.count("*") / PIECE_ROWS).alias("__pieces"))
+    keyed = keyed.join(counts, "__source").withColumn(
+        "__piece", F.pmod(F.shiftrightunsigned("__order", 20), "__pieces"))
     pieces = (keyed.groupBy("__source", "__piece").agg(F.sum("__size").alias("__words"))
               .checkpoint())
     totals = {row["__source"]: row["n"] for row in

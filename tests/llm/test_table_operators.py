@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from siteledger.llm import elias_fano
+from siteledger.llm import elias_fano, mixing
 from siteledger.llm.components import connected_components
 from siteledger.llm.language_model import count_texts, score_documents, score_ngrams
 from siteledger.llm.mixing import draw_mix, place_in_mix, split_quotas, target_words
@@ -30,7 +31,9 @@ def test_splitting_tree_deals_every_block():
     assert np.ptp(shards.sum(axis=1)) <= 1
 
 
-def test_mix_meets_targets(documents, odd_rows):
+@pytest.mark.parametrize("piece_rows", [20, 20_000])
+def test_mix_meets_targets(documents, odd_rows, monkeypatch, piece_rows):
+    monkeypatch.setattr(mixing, "PIECE_ROWS", piece_rows)
     draw = random.Random(2)
     rows = odd_rows + [(i, "w " * draw.randint(1, 300), draw.choice(["a", "b", None, "é"]))
                        for i in range(100, 400)]
