@@ -24,9 +24,11 @@ from siteledger.llm.text import with_results, word_count
 
 #: Blocks of a mix.  A larger mix has longer blocks, as draws are exact up to twice this number.
 MOST_BLOCKS = 500_000_000
-#: Documents of a piece, on average.  The stream of a source is ordered and summed up piece by
-#: piece, so that no task sorts more than this, however large the source is.
-PIECE_ROWS = 20_000
+#: Documents that share a piece number.  The stream of a source is ordered and summed up piece
+#: by piece, so that no task sorts more than these, however large the source is.
+PIECE_ROWS = 5_000
+#: Numbers (sources times shards) of a plan that is small enough to be sent to every task.
+SMALL_PLAN = 500_000
 
 
 def target_words(sizes: list[int], weights: list[float], total: float,
@@ -95,14 +97,12 @@ def place_in_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     Incoming columns named like the new ones are replaced.
     """
     spark = docs.sparkSession
+    piece_count = 1 + docs.count() // PIECE_ROWS
     keyed = docs.withColumns({
         "__size": word_count(F.col("text")),
         "__source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
         "__order": F.xxhash64(F.lit(seed), F.col("doc_id")),
-    })
-    counts = keyed.groupBy("__source").agg(F.ceil(F.count("*") / PIECE_ROWS).alias("__pieces"))
-    keyed = keyed.join(counts, "__source").withColumn(
-        "__piece", F.pmod(F.shiftrightunsigned("__order", 20), "__pieces"))
+    }).withColumn("__piece", F.pmod(F.shiftrightunsigned("__order", 20), F.lit(piece_count)))
     pieces = (keyed.groupBy("__source", "__piece").agg(F.sum("__size").alias("__words"))
               .checkpoint())
     totals = {row["__source"]: row["n"] for row in
@@ -121,6 +121,8 @@ def place_in_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
           [int(e) for e in ends[:, i]]) for i, s in enumerate(sources)],
         "__source string, __source_size long, __target double, __take long, __blocks long, "
         "__step long, __ends array<long>")
+    if len(sources) * shards <= SMALL_PLAN:
+        plan = F.broadcast(plan)
 
     before = Window.partitionBy("__source").orderBy("__piece").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -31,7 +31,7 @@ def test_splitting_tree_deals_every_block():
     assert np.ptp(shards.sum(axis=1)) <= 1
 
 
-@pytest.mark.parametrize("piece_rows", [20, 20_000])
+@pytest.mark.parametrize("piece_rows", [20, 5_000])
 def test_mix_meets_targets(documents, odd_rows, monkeypatch, piece_rows):
     monkeypatch.setattr(mixing, "PIECE_ROWS", piece_rows)
     draw = random.Random(2)
