@@ -7,22 +7,24 @@ the stream was cut into micro-batches.
 
 Two sinks are offered:
 
-* ``run_daily_events`` keeps an exact report, recomputed from the ledger for
-  the dates that a batch touched.
+* ``run_daily_events`` keeps exact numbers of events and visitors.  A second
+  ledger holds the visitors counted so far for each report key.
 * ``run_daily_events_approx`` keeps, per report key, an exact event count and a
-  fixed-size HyperLogLog sketch of visitors.  Each micro-batch adds its
-  counts and unions its sketches into the stored rows of the dates it
-  touched; a date already stamped with the batch id is skipped, which makes
-  a replayed batch a no-op.
+  fixed-size HyperLogLog sketch of visitors.
+
+Each micro-batch adds what it brings to the stored rows of the dates it touched;
+a date already stamped with the batch id is skipped, which makes a replayed
+batch a no-op.  No report is counted again from all events of a date.
 
 Both count an event once, however late its copies land: a ledger holds the ids
-counted so far, partitioned by date and batch.  A batch reads the dates it
-touches and writes only its own new ids, so no earlier file is rewritten.
+counted so far, partitioned by date and batch.  A batch looks its ids up in the
+dates it touches and writes only its own new ones, so no earlier file is
+rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DateType, LongType, StringType,
                                StructField, StructType)
@@ -46,6 +48,8 @@ LEDGER = StructType([
     StructField("batch_id", LongType()),
 ])
 
+VISITORS = StructType([f for f in LEDGER.fields if f.name != "event_id"])
+
 EVENTS_REPORT = StructType([
     StructField("property_id", LongType()),
     StructField("report_date", DateType()),
@@ -54,6 +58,9 @@ EVENTS_REPORT = StructType([
     StructField("total_users", LongType()),
 ])
 
+STORED_REPORT = StructType(EVENTS_REPORT.fields
+                           + [StructField("batch_id", LongType())])
+
 SKETCHES = StructType([
     StructField("property_id", LongType()),
     StructField("report_date", DateType()),
@@ -75,57 +82,93 @@ def accepted_events(events: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
             .where(F.col("received_at") <= deadline))
 
 
-def count_once(spark: SparkSession, batch: DataFrame, batch_id: int,
-               ledger_path: str, late_days: int = LATE_DAYS) -> DataFrame:
-    """Enter a micro-batch's accepted events in the ledger, those of earlier
-    batches excepted; returns the rows entered.
+def enter_new(spark: SparkSession, rows: DataFrame, batch_id: int, path: str,
+              schema: StructType, key: list[str]) -> DataFrame:
+    """Enter those of a micro-batch's rows in a ledger whose key no earlier batch
+    has entered; returns the rows entered.
 
     A batch replayed after a failure enters the same rows again in the same
     partitions.
     """
+    dates = touched_dates(rows)
+    if not dates:
+        return spark.createDataFrame([], schema)
+    here = F.col("report_date").isin(dates)
+    if holds_data(spark, path):
+        entered = (read_table(spark, path, schema)
+                   .where(here & (F.col("batch_id") != batch_id))
+                   .select(*[F.col(c).alias(f"_{c}") for c in key]))
+        rows = rows.join(entered, [F.col(c).eqNullSafe(F.col(f"_{c}"))
+                                   for c in key], "left_anti")
+    (rows.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date", "batch_id").parquet(path))
+    if not holds_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return (read_table(spark, path, schema)
+            .where(here & (F.col("batch_id") == batch_id)))
+
+
+def count_once(spark: SparkSession, batch: DataFrame, batch_id: int,
+               ledger_path: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Enter a micro-batch's accepted events in the ledger, those of earlier
+    batches excepted; returns the rows entered."""
     fresh = (accepted_events(batch, late_days)
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .select(*[f.name for f in LEDGER.fields])
              .dropDuplicates(["event_id"]))
-    dates = touched_dates(fresh)
-    if not dates:
-        return spark.createDataFrame([], LEDGER)
-    if holds_data(spark, ledger_path):
-        counted = (read_table(spark, ledger_path, LEDGER)
-                   .where(F.col("report_date").isin(dates)
-                          & (F.col("batch_id") != batch_id))
-                   .select("report_date", "event_id"))
-        fresh = fresh.join(counted, ["report_date", "event_id"], "left_anti")
-    (fresh.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date", "batch_id").parquet(ledger_path))
-    if not holds_data(spark, ledger_path):
-        return spark.createDataFrame([], LEDGER)
-    return (read_table(spark, ledger_path, LEDGER)
-            .where(F.col("report_date").isin(dates)
-                   & (F.col("batch_id") == batch_id)))
+    return enter_new(spark, fresh, batch_id, ledger_path, LEDGER,
+                     ["report_date", "event_id"])
 
 
 def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
-                      ledger_path: str, report_path: str,
+                      ledger_path: str, visitors_path: str, report_path: str,
                       late_days: int = LATE_DAYS) -> None:
-    """Enter one micro-batch in the ledger and restate its dates."""
-    dates = touched_dates(count_once(spark, batch, batch_id, ledger_path,
-                                     late_days))
-    if dates:
-        ledger = (read_table(spark, ledger_path, LEDGER)
-                  .where(F.col("report_date").isin(dates)))
-        write_dates(daily_events_from_ledger(ledger), report_path)
-
-
-def daily_events_from_ledger(ledger: DataFrame) -> DataFrame:
-    """Event count and distinct known visitors per report key."""
-    return (ledger.groupBy(*REPORT_KEY)
-            .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.count_distinct("user_id").alias("total_users"))
-            .select(*REPORT_KEY,
-                    F.col("event_count").cast("long").alias("event_count"),
-                    F.col("total_users").cast("long").alias("total_users")))
+    """Add one micro-batch's events, and the visitors that are new to a report
+    key, to the stored rows."""
+    events = count_once(spark, batch, batch_id, ledger_path, late_days)
+    visitors = enter_new(
+        spark, events.where(F.col("user_id").isNotNull())
+        .select(*[f.name for f in VISITORS.fields]).distinct(),
+        batch_id, visitors_path, VISITORS, [*REPORT_KEY, "user_id"])
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    brought = (events.select(*REPORT_KEY, one.alias("event_count"),
+                             none.alias("total_users"))
+               .union(visitors.select(*REPORT_KEY, none, one)))
+    add_to_stored(spark, brought, batch_id, report_path, STORED_REPORT, {
+        "event_count": F.sum("event_count"),
+        "total_users": F.sum("total_users")})
+
+
+def add_to_stored(spark: SparkSession, brought: DataFrame, batch_id: int,
+                  path: str, schema: StructType, merged: dict[str, Column]
+                  ) -> None:
+    """Merge what a micro-batch brought into the stored rows of its dates.
+
+    ``merged`` says how each value of a report key is made from the values of
+    stored and new rows.  Dates that the batch has reached before are left alone.
+    """
+    values = [F.col(c) for c in [*REPORT_KEY, *merged]]
+    fresh = (brought.groupBy(*REPORT_KEY)
+             .agg(*[how.alias(name) for name, how in merged.items()])
+             .persist())
+    try:
+        dates = touched_dates(fresh)
+        if not dates:
+            return
+        rows = fresh
+        if table_exists(spark, path):
+            stored = (read_table(spark, path, schema)
+                      .where(F.col("report_date").isin(dates)))
+            applied = (stored.where(F.col("batch_id") >= batch_id)
+                       .select("report_date").distinct())
+            rows = (stored.select(*values).union(fresh.select(*values))
+                    .join(applied, "report_date", "left_anti"))
+        write_dates(rows.groupBy(*REPORT_KEY)
+                    .agg(*[how.alias(name) for name, how in merged.items()])
+                    .withColumn("batch_id", F.lit(batch_id).cast("long")), path)
+    finally:
+        fresh.unpersist()
 
 
 def run_daily_events(spark: SparkSession, stream: DataFrame, root: str,
@@ -136,11 +179,12 @@ def run_daily_events(spark: SparkSession, stream: DataFrame, root: str,
     With ``available_now`` the query processes what has landed and stops.
     """
     ledger_path = f"{root.rstrip('/')}/event_ledger"
+    visitors_path = f"{root.rstrip('/')}/event_visitors"
     report_path = f"{root.rstrip('/')}/daily_events"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_event_batch(spark, batch, batch_id, ledger_path, report_path,
-                          late_days)
+        apply_event_batch(spark, batch, batch_id, ledger_path, visitors_path,
+                          report_path, late_days)
 
     writer = (stream.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -153,54 +197,19 @@ def read_daily_events(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/daily_events"
     if not table_exists(spark, path):
         return spark.createDataFrame([], EVENTS_REPORT)
-    return read_table(spark, path, EVENTS_REPORT).select(
+    return read_table(spark, path, STORED_REPORT).select(
         *[f.name for f in EVENTS_REPORT.fields])
 
 
-def _batch_sketches(batch: DataFrame, batch_id: int) -> DataFrame:
-    return (batch.groupBy(*REPORT_KEY)
-            .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.hll_sketch_agg("user_id", SKETCH_LG_K)
-                 .alias("users_sketch"))
-            .select(*REPORT_KEY,
-                    F.col("event_count").cast("long").alias("event_count"),
-                    "users_sketch",
-                    F.lit(batch_id).cast("long").alias("batch_id")))
-
-
 def apply_sketch_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
                        path: str) -> None:
     """Add one micro-batch's counts and sketches to the stored rows."""
-    fresh = _batch_sketches(batch, batch_id).persist()
-    try:
-        dates = touched_dates(fresh)
-        if not dates:
-            return
-        if table_exists(spark, path):
-            stored = (read_table(spark, path, SKETCHES)
-                      .where(F.col("report_date").isin(dates)))
-            applied = (stored.groupBy("report_date")
-                       .agg(F.max("batch_id").alias("_last"))
-                       .where(F.col("_last") >= batch_id)
-                       .select("report_date"))
-            fresh_todo = fresh.join(applied, "report_date", "left_anti")
-            stored_todo = stored.join(applied, "report_date", "left_anti")
-        else:
-            fresh_todo = fresh
-            stored_todo = spark.createDataFrame([], SKETCHES)
-        merged = (stored_todo.unionByName(fresh_todo)
-                  .groupBy(*REPORT_KEY)
-                  .agg(F.sum("event_count").alias("event_count"),
-                       F.hll_union_agg("users_sketch", True)
-                       .alias("users_sketch"),
-                       F.max("batch_id").alias("batch_id")))
-        stamped = merged.select(
-            *REPORT_KEY, F.col("event_count").cast("long").alias("event_count"),
-            "users_sketch",
-            F.lit(batch_id).cast("long").alias("batch_id"))
-        write_dates(stamped, path)
-    finally:
-        fresh.unpersist()
+    brought = batch.groupBy(*REPORT_KEY).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("users_sketch"))
+    add_to_stored(spark, brought, batch_id, path, SKETCHES, {
+        "event_count": F.sum("event_count"),
+        "users_sketch": F.hll_union_agg("users_sketch", True)})
 
 
 def run_daily_events_approx(spark: SparkSession, stream: DataFrame, root: str,
