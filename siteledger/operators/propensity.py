@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +79,10 @@ def likely_converters(events: DataFrame, as_of: dt.datetime,
         return visitors.select(*VISITOR, F.lit(chance)
                                .alias("conversion_probability"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(examples)
-    chance = vector_to_array("probability")[1]
-    return model.transform(gather.transform(visitors)).select(
-        *VISITOR, chance.alias("conversion_probability"))
+    # Plain expressions: a fitted model holds on to its session, which can't always
+    # be sent to tasks.
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(names, model.coefficients.toArray()):
+        margin += F.col(name) * F.lit(float(weight))
+    return visitors.select(*VISITOR, (1 / (1 + F.exp(-margin)))
+                           .alias("conversion_probability"))

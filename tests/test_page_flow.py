@@ -18,7 +18,7 @@ def pages_of(rows):
     return sites
 
 
-@pytest.mark.parametrize("share", [0.001, 0.02])
+@pytest.mark.parametrize("share", [0.001, 0.01])
 def test_frequent_paths_equal_a_count_of_all_runs(spark, share):
     rows = random_log(21, count=900, users=8)
     # A made-up robot walks the same long route twice.

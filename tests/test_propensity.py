@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from siteledger.operators.propensity import likely_converters
@@ -28,6 +29,8 @@ def test_chances_rank_and_add_up(spark, data_root):
 
 
 def test_later_events_play_no_part(spark):
+    # A session that has observed a job can't be sent to tasks.
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
     rows, as_of = random_log(61, count=300, days=20), dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
     changed = [r if r["received_at"] < as_of else r | {"user_id": random.Random(r["event_id"]).randint(0, 99)}
                for r in rows]
