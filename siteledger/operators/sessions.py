@@ -43,18 +43,30 @@ def _bucket(gap_minutes: int) -> Column:
     return F.floor(F.unix_micros("ts") / F.lit(gap_minutes * 60_000_000))
 
 
+def _gathered(events: DataFrame, columns: list[str],
+              gap_minutes: int) -> DataFrame:
+    """Distinct events of known visitors, those of a time bucket in one task.
+
+    Copies of an event share its visitor and ``ts``, so dealing the events out by
+    bucket once brings copies together as well, and neither the removal of copies
+    nor a grouping or join by bucket has to move the events again.
+    """
+    known = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    return distinct_events(
+        known.withColumn("_bucket", _bucket(gap_minutes)).repartition(*BUCKET),
+        [*columns, "_bucket"])
+
+
 def summed_buckets(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
                    revenue: bool = False) -> DataFrame:
     """Distinct events of known visitors, summed up by time bucket.
 
     Summaries of different events of a bucket add up.
     """
-    known = distinct_events(
-        events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()),
-        [*VISITOR, "ts", *DIMENSIONS, "is_page_view", "page_path",
-         "conversion_credit", *["revenue"] * revenue])
-    return (known.withColumn("_bucket", _bucket(gap_minutes))
-            .groupBy(*BUCKET).agg(
+    known = _gathered(
+        events, [*VISITOR, "ts", *DIMENSIONS, "is_page_view", "page_path",
+                 "conversion_credit", *["revenue"] * revenue], gap_minutes)
+    return (known.groupBy(*BUCKET).agg(
         F.min(F.struct("ts", "event_id", *DIMENSIONS)).alias("_first"),
         F.max("ts").alias("_last_ts"),
         F.count(F.lit(1)).alias("_events"),
@@ -114,9 +126,7 @@ def attribute_sessions(events: DataFrame, buckets: DataFrame,
     """
     sessions = buckets.select(*BUCKET, "session_start",
                               *[f"session_{d}" for d in DIMENSIONS])
-    return (distinct_events(events.where(F.col("user_id").isNotNull()),
-                            columns)
-            .withColumn("_bucket", _bucket(gap_minutes))
+    return (_gathered(events, columns, gap_minutes)
             .join(sessions, BUCKET).drop("_bucket"))
 
 

@@ -175,3 +175,9 @@ def test_visits_equal_a_walk_for_any_gap(spark, gap_minutes):
                                         gap_minutes=gap_minutes)
            .collect()}
     assert got == _brute_force_visits(rows, gap_minutes)
+
+
+def test_events_are_dealt_out_once_to_build_buckets(spark, capsys):
+    events = events_frame(spark, [(1, "2024-03-02 10:00:00", 1, "view", "search", "/a", 0, 0, 5)])
+    sessions.summed_buckets(events).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
