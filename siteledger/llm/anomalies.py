@@ -2,17 +2,20 @@
 
 Each tree of the forest splits a small sample of clean documents at random places
 until its rows stand alone.  Documents unlike the clean ones leave the trees
-early.  How early is too early is calibrated on labelled documents.
+early.  How early is too early is calibrated on all labelled documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siteledger.llm.quality import labelled_sample
-from siteledger.llm.text import map_texts
+from siteledger.llm.text import map_texts, saved
 
 WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -117,34 +120,47 @@ class Forest:
         return 2.0 ** (-total / len(self.trees) / max(self.usual, 1e-9))
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, lost: float = 0.002) -> float:
-    """The bound above which documents go: at most a share ``lost`` of the clean ones, and below
-    all that no further rejected document asks for."""
-    clean = np.sort(scores[labels == 1])
-    if not len(clean) or (labels == 1).all():
+def calibrate(scores: DataFrame, lost: float = 0.002) -> float:
+    """The bound above which documents go, from the ``score`` and ``label`` of all labelled ones:
+    at most a share ``lost`` of the clean ones, and below all that no further rejected document asks for."""
+    clean, rejected = scores.where("label = 1"), scores.where("label = 0")
+    if clean.isEmpty() or rejected.isEmpty():
         return 1.0
-    bound = clean[len(clean) - 1 - int(lost * len(clean))]
-    above = scores[(labels == 0) & (scores > bound)]
-    return float((bound + above.min()) / 2) if len(above) else float(clean[-1])
+    bound = clean.orderBy(F.desc("score")).offset(int(lost * clean.count())).first()["score"]
+    above = rejected.where(F.col("score") > bound).agg(F.min("score")).first()[0]
+    return float(clean.agg(F.max("score")).first()[0] if above is None else (bound + above) / 2)
 
 
 def train_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                sample_rows: int = 20_000) -> tuple[Forest, float] | None:
-    """The forest and its bound, from up to ``sample_rows`` labelled documents; None without clean ones."""
+                trees: int = 100, sample: int = 256) -> tuple[Forest, float] | None:
+    """The forest and its bound, from all labelled documents; None without clean ones.
+
+    Each tree draws ``sample`` clean documents, as isolation forests do, so only as many as all
+    trees can hold are gathered, by a hash of their id.  The bound is that of every labelled document.
+    """
     def run(texts: list[bytes]) -> dict[str, list]:
         counts, shares = statistics(texts)
         return {"shares": shares.tolist(), "failed": base_failed(counts)}
 
-    table = map_texts(labelled_sample(docs, labels, label, sample_rows), run,
-                      "shares array<double>, failed boolean").toPandas()
-    table = table[~table["failed"]]
-    rows = np.array(table["shares"].tolist()).reshape(len(table), -1)
-    order = np.lexsort(rows.T)  # the order of arrival is left to chance
-    rows, of = rows[order], table["label"].to_numpy()[order]
-    if not (of == 1).any():
+    known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+             .select("doc_id", F.col(label).cast("int").alias("label")).distinct())
+    # Texts stay where they are: only their statistics meet the labels.
+    table = saved(map_texts(docs.select("doc_id", "text"), run, "shares array<double>, failed boolean")
+                  .where("not failed").join(known, "doc_id").select("doc_id", "label", "shares"), "labelled-statistics")
+    drawn = (table.where("label = 1").orderBy(F.xxhash64("doc_id"), "doc_id", "shares")
+             .limit(trees * sample).select("shares").toPandas())
+    if drawn.empty:
         return None
-    forest = Forest(rows[of == 1])
-    return forest, calibrate(forest.anomaly(rows), of)
+    rows = np.array(drawn["shares"].tolist())
+    forest = Forest(rows[np.lexsort(rows.T)], trees, sample)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shares = np.array(batch["shares"].tolist()).reshape(len(batch), -1)
+            yield pd.DataFrame({"label": batch["label"], "score": forest.anomaly(shares)})
+
+    return forest, calibrate(saved(table.select("label", "shares").mapInPandas(score, "label int, score double"),
+                                   "anomalies"))
 
 
 def judge_documents(docs: DataFrame, rules: tuple[Forest, float] | None) -> DataFrame:

@@ -131,3 +131,10 @@ def test_statistics_against_a_plain_count():
         assert counts[0].tolist() == [len(words), sum(map(len, words)), text.count("#"),
                                       len(lines) - len(set(lines)), len(repeated)]
     assert np.isfinite(anomalies.statistics([b""])[1]).all()
+
+
+def test_rule_bound_counts_every_labelled_document(spark):
+    # 30,000 clean scores of which 60 may be lost, and one rejected document above them.
+    scores = spark.range(30_000).selectExpr("1 AS label", "id / 100000D AS score").union(
+        spark.sql("SELECT 0 AS label, 0.5D AS score"))
+    assert anomalies.calibrate(scores) == (29_939 / 100_000 + 0.5) / 2
