@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
 from typing import NamedTuple
@@ -33,7 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import sentencepiece_model_pb2
 
 from siteledger.llm.bpe import FragmentCoder, certain_cuts
-from siteledger.llm.text import map_texts, saved
+from siteledger.llm.text import BATCH_ROWS, map_texts, saved
 
 #: Fragments that are joined in one step of the tree.
 FAN = 8
@@ -356,6 +357,23 @@ def align_documents(docs: DataFrame, vocabulary_file: str, model_file: str, rang
     return short.unionByName(parts.select("row.*", "n_a", "n_b", "groups", "links").drop("__one"))
 
 
+def with_link_sums(whole: pa.RecordBatch, names: list[str], counts: np.ndarray, best: np.ndarray
+                   ) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, links, by their number and the sums of ``best`` and ``counts`` over them.
+
+    Texts have hundreds of links each, so few rows are handled at a time.
+    """
+    for start in range(0, whole.num_rows, BATCH_ROWS):
+        batch = whole.slice(start, BATCH_ROWS)
+        links = batch.column(batch.num_columns - 1)
+        ends = np.concatenate([[0], np.cumsum(links.value_lengths().fill_null(0).to_numpy())])
+        pair = links.flatten().to_numpy()
+        sums = (np.concatenate([[0], np.cumsum(values[pair], dtype=np.int64)]) for values in (best, counts))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], pa.array(np.diff(ends)), *(pa.array(np.diff(total[ends])) for total in sums)],
+            names=names)
+
+
 def link_counts(aligned: DataFrame, vocabulary_file: str, model_file: str) -> DataFrame:
     """How often the links of each text occur in the whole corpus.
 
@@ -376,15 +394,8 @@ def link_counts(aligned: DataFrame, vocabulary_file: str, model_file: str) -> Da
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(others).schema]
 
     def look_up(batches):
-        counts, best = shared.value
         for batch in batches:
-            links = batch.column(len(others))
-            ends = np.concatenate([[0], np.cumsum(links.value_lengths().fill_null(0).to_numpy())])
-            pair = links.flatten().to_numpy()
-            sums = (np.concatenate([[0], np.cumsum(values[pair], dtype=np.int64)]) for values in (best, counts))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(ends)), *(pa.array(np.diff(total[ends])) for total in sums)],
-                names=[*others, "n_links", "n_best", "count_sum"])
+            yield from with_link_sums(batch, [*others, "n_links", "n_best", "count_sum"], *shared.value)
 
     return aligned.select(*(F.col(f"`{c}`") for c in others), "links").mapInArrow(
         look_up, ", ".join([*kinds, "n_links long, n_best long, count_sum long"]))

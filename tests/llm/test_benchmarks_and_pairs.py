@@ -3,14 +3,16 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from siteledger.llm.alignment import align_documents, link_counts
+from siteledger.llm.alignment import align_documents, link_counts, with_link_sums
 from siteledger.llm.decontamination import find_benchmark_passages
 from siteledger.llm.hard_negatives import mine_hard_negatives
 
@@ -155,3 +157,16 @@ def test_alignment_equals_a_plain_walk(spark, documents, odd_rows, range_bytes):
     assert (sorted((str(r["doc_id"]), r["n_links"], r["n_best"], r["count_sum"]) for r in found)
             == sorted((str(doc), len(links), sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
                       for doc, *_, links in expected))
+
+
+def test_link_sums_of_many_texts_take_little_memory():
+    links = pa.ListArray.from_arrays(np.arange(0, 5_000_001, 500, dtype=np.int32),
+                                     pa.array(np.tile(np.arange(500, dtype=np.int32), 10_000)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000)), links], names=["doc_id", "links"])
+    counts = np.arange(500)
+    tracemalloc.start()
+    for found in with_link_sums(batch, ["doc_id", "n_links", "n_best", "count_sum"], counts, counts < 3):
+        assert set(zip(*(found.column(i).to_pylist() for i in (1, 2, 3)))) == {(500, 3, 124_750)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
