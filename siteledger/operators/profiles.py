@@ -10,9 +10,13 @@ which a repeated run overwrites.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siteledger.operators.sessions import (BUCKET, VISITOR,
                                            buckets_with_sessions,
@@ -25,6 +29,8 @@ PROFILE = ["property_id", "user_id", "first_visit", "first_source",
 PROFILES = ("property_id long, user_id long, first_visit timestamp, "
             "first_source string, latest_visit timestamp, latest_source string, "
             "visits long, page_views long, total_revenue double, run_date date")
+#: Parts into which the kept buckets of each date are dealt out by visitor.
+FOLDS = 32
 
 
 def added_up(buckets: DataFrame) -> DataFrame:
@@ -51,22 +57,45 @@ def visitor_profiles(buckets: DataFrame) -> DataFrame:
                 "visits", "page_views", "total_revenue"))
 
 
+@contextmanager
+def kept_buckets(spark: SparkSession, path: str,
+                 rows: StructType) -> Iterator[str]:
+    """Name of the table of all buckets, for as long as a run needs it.
+
+    A visitor's rows always lie in the same of ``FOLDS`` parts of each date, so that
+    Spark joins and groups them by visitor without moving them.  The files stay when
+    the name is given up.
+    """
+    name = f"visitor_buckets_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows)
+    spark.sql(f"CREATE TABLE {name} ({columns}, run_date date) USING parquet "
+              "PARTITIONED BY (run_date) CLUSTERED BY (property_id, user_id) "
+              f"INTO {FOLDS} BUCKETS LOCATION '{path}'")
+    try:
+        if holds_data(spark, path):
+            spark.catalog.recoverPartitions(name)
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def update_profiles(spark: SparkSession, root: str, arrivals: DataFrame,
                     run_date: dt.date) -> None:
     """Take in the events received on a date."""
-    kept, partition = f"{root}/visitor_buckets", f"run_date={run_date}"
-    news = summed_buckets(arrivals, revenue=True).select(
+    news = summed_buckets(arrivals, revenue=True, landing=False,
+                          dimensions=["source"]).select(
         *BUCKET, "_first", "_last_ts", "_page_views", "_revenue")
-    news.hint("rebalance").write.mode("overwrite").parquet(f"{kept}/{partition}")
-    # Runs come in date order, so later partitions only exist in a new replay.
-    known = spark.read.schema(news.schema.add("run_date", "date")).parquet(kept) \
-        .where(F.col("run_date") <= F.lit(run_date))
-    seen = known.where(F.col("run_date") == F.lit(run_date)).select(*VISITOR) \
-        .distinct().toDF(*[f"_{c}" for c in VISITOR])
-    theirs = known.join(seen, (F.col("property_id") == F.col("_property_id"))
-                        & (F.col("user_id") == F.col("_user_id")), "left_semi")
-    (visitor_profiles(added_up(theirs)).hint("rebalance").write.mode("overwrite")
-     .parquet(f"{root}/profiles/{partition}"))
+    with kept_buckets(spark, f"{root}/visitor_buckets", news.schema) as kept:
+        (news.repartition(FOLDS, *VISITOR)
+         .withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(kept))
+        # Runs come in date order, so later partitions only exist in a new replay.
+        known = spark.table(kept).where(F.col("run_date") <= F.lit(run_date))
+        seen = spark.table(kept).where(F.col("run_date") == F.lit(run_date)) \
+            .select(*VISITOR).distinct()
+        theirs = known.join(seen.hint("shuffle_hash"), VISITOR, "left_semi")
+        (visitor_profiles(added_up(theirs)).write.mode("overwrite")
+         .parquet(f"{root}/profiles/run_date={run_date}"))
 
 
 def read_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -57,30 +57,47 @@ def _gathered(events: DataFrame, columns: list[str],
         [*columns, "_bucket"])
 
 
+def active_buckets(events: DataFrame,
+                   gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """First and last event time of known visitors by time bucket.
+
+    Copies of an event do not change these, so events are summed up before any
+    of them is moved.  This is all that it takes to tell visits apart.
+    """
+    return (events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .groupBy(*VISITOR, _bucket(gap_minutes).alias("_bucket"))
+            .agg(F.struct(F.min("ts").alias("ts")).alias("_first"),
+                 F.max("ts").alias("_last_ts")))
+
+
 def summed_buckets(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
-                   revenue: bool = False) -> DataFrame:
+                   revenue: bool = False, landing: bool = True,
+                   dimensions: list[str] | None = None) -> DataFrame:
     """Distinct events of known visitors, summed up by time bucket.
 
-    Summaries of different events of a bucket add up.
+    Summaries of different events of a bucket add up.  Who needs no landing page,
+    or some of the traffic dimensions only, spares moving the others.
     """
+    dimensions = DIMENSIONS if dimensions is None else dimensions
     known = _gathered(
-        events, [*VISITOR, "ts", *DIMENSIONS, "is_page_view", "page_path",
-                 "conversion_credit", *["revenue"] * revenue], gap_minutes)
+        events, [*VISITOR, "ts", *dimensions, "is_page_view",
+                 *["page_path"] * landing, "conversion_credit",
+                 *["revenue"] * revenue], gap_minutes)
     return (known.groupBy(*BUCKET).agg(
-        F.min(F.struct("ts", "event_id", *DIMENSIONS)).alias("_first"),
+        F.min(F.struct("ts", "event_id", *dimensions)).alias("_first"),
         F.max("ts").alias("_last_ts"),
         F.count(F.lit(1)).alias("_events"),
         F.count_if(F.col("is_page_view")).alias("_page_views"),
         F.sum("conversion_credit").alias("_credit"),
         F.count_if(F.col("conversion_credit") > 0).alias("_conversions"),
-        F.min(F.when(F.col("is_page_view"),
-                     F.struct("ts", "event_id", "page_path")))
-        .alias("_landing"),
+        *[F.min(F.when(F.col("is_page_view"),
+                       F.struct("ts", "event_id", "page_path")))
+          .alias("_landing") for _ in range(landing)],
         *[F.sum("revenue").alias("_revenue")] * revenue))
 
 
-def visit_buckets(events: DataFrame,
-                  gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def visit_buckets(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                  landing: bool = True) -> DataFrame:
     """One row per visitor and time bucket with events, and its session.
 
     ``session_start`` and ``session_<dimension>`` come from the session's
@@ -89,13 +106,14 @@ def visit_buckets(events: DataFrame,
     columns sum up the bucket.  Events with a NULL ``user_id`` or ``ts`` are
     left out.
     """
-    return buckets_with_sessions(summed_buckets(events, gap_minutes),
-                                 gap_minutes)
+    return buckets_with_sessions(
+        summed_buckets(events, gap_minutes, landing=landing), gap_minutes)
 
 
 def buckets_with_sessions(buckets: DataFrame,
                           gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Attach to each of a visitor's buckets the session it belongs to."""
+    known = buckets.schema["_first"].dataType.names
     in_order = Window.partitionBy(*VISITOR).orderBy("_bucket")
     previous = F.lag("_last_ts").over(in_order)
     idle = F.unix_micros("_first.ts") - F.unix_micros(previous)
@@ -108,7 +126,7 @@ def buckets_with_sessions(buckets: DataFrame,
                         F.count_if(F.col("_opens")).over(in_order) == 1)
             .select(*BUCKET, F.col("_session.ts").alias("session_start"),
                     *[F.col(f"_session.{d}").alias(f"session_{d}")
-                      for d in DIMENSIONS],
+                      for d in DIMENSIONS if d in known],
                     "is_first_session",
                     *[c for c in buckets.columns if c not in BUCKET
                       and c != "_first"]))
@@ -121,11 +139,12 @@ def attribute_sessions(events: DataFrame, buckets: DataFrame,
 
     ``buckets`` is ``visit_buckets`` of the whole log with the same gap;
     ``events`` may be a selection of it.  Returns ``event_id``, ``columns``
-    (which include the visitor and ``ts``), ``session_start`` and
-    ``session_<dimension>``.
+    (which include the visitor and ``ts``), ``session_start`` and those
+    ``session_<dimension>`` that the buckets have.
     """
     sessions = buckets.select(*BUCKET, "session_start",
-                              *[f"session_{d}" for d in DIMENSIONS])
+                              *[f"session_{d}" for d in DIMENSIONS
+                                if f"session_{d}" in buckets.columns])
     return (_gathered(events, columns, gap_minutes)
             .join(sessions, BUCKET).drop("_bucket"))
 
@@ -144,10 +163,12 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
     """Sum buckets up to one row per session.
 
     ``landing_page`` is the path of the session's first page view (by ``ts``
-    then ``event_id``), NULL when the session has none; ``is_converted`` says
+    then ``event_id``), NULL when the session has none, and left out when the
+    buckets were summed up without landing pages; ``is_converted`` says
     whether an event of the session has a positive conversion credit.  Queries
     that do not select them pay nothing: the optimizer drops unused aggregates.
     """
+    landing = "_landing" in buckets.columns
     agg = buckets.groupBy(*VISITOR, "session_start",
                           *[f"session_{d}" for d in DIMENSIONS],
                           "is_first_session").agg(
@@ -156,7 +177,7 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
         F.sum("_page_views").alias("page_views"),
         F.sum("_credit").alias("_credit"),
         F.sum("_conversions").alias("_conversions"),
-        F.min("_landing").alias("_landing"))
+        *[F.min("_landing").alias("_landing")] * landing)
     duration = F.unix_micros("session_end") - F.unix_micros("session_start")
     engaged = ((duration > ENGAGED_SECONDS * 1_000_000)
                | (F.col("page_views") >= ENGAGED_PAGE_VIEWS)
@@ -168,7 +189,7 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
         "events", duration.alias("duration_us"), "page_views",
         engaged.alias("is_engaged"), "is_first_session",
         (F.col("_conversions") > 0).alias("is_converted"),
-        F.col("_landing.page_path").alias("landing_page"))
+        *[F.col("_landing.page_path").alias("landing_page")] * landing)
 
 
 def sessionize(events: DataFrame,

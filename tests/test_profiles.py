@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from siteledger.operators.profiles import (added_up, kept_buckets,
+                                           update_profiles, visitor_profiles)
 from siteledger.plans import runs
 
 from visits import frame, random_log, visits_of
@@ -35,3 +37,14 @@ def test_kept_profiles_equal_those_of_the_whole_log(spark, scratch, monkeypatch)
         values = [v.astimezone(dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in r[2:]]
         found[r[0], r[1]] = [*values[:6], pytest.approx(values[6])]
     assert found == expected
+
+
+def test_kept_buckets_are_not_moved_again(spark, scratch):
+    update_profiles(spark, scratch, frame(spark, random_log(42, count=60)), dt.date(2024, 3, 9))
+    path = f"{scratch}/visitor_buckets"
+    rows = spark.read.parquet(path).drop("run_date").schema
+    with kept_buckets(spark, path, rows) as kept:
+        found = visitor_profiles(added_up(spark.table(kept)))
+        assert found.count() > 0
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.tableExists(kept)
