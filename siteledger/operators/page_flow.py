@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.operators.sessions import (VISITOR, attribute_sessions,
-                                           visit_buckets)
+from siteledger.operators.sessions import (VISITOR, active_buckets,
+                                           attribute_sessions,
+                                           buckets_with_sessions)
+from siteledger.session import workspace_dir
 
 VISIT = [*VISITOR, "session_start"]
 #: A route is frequent from this share of a site's visits on, and two visits.
@@ -15,6 +17,13 @@ FREQUENT_SHARE = 0.001
 DAMPING = 0.85
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them back."""
+    path = workspace_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def viewed_pages(events: DataFrame) -> DataFrame:
     """Page views of known visitors with their visit.
 
@@ -22,7 +31,7 @@ def viewed_pages(events: DataFrame) -> DataFrame:
     is a page like any other.
     """
     views = attribute_sessions(events.where("is_page_view"),
-                               visit_buckets(events),
+                               buckets_with_sessions(active_buckets(events)),
                                [*VISITOR, "ts", "page_path"])
     page = F.coalesce(F.concat(F.lit("="), "page_path"), F.lit("none"))
     return views.select(*VISIT, "ts", "event_id", page.alias("page"))
@@ -98,37 +107,41 @@ def page_importance(events: DataFrame, damping: float = DAMPING,
 
     A page passes its importance on in proportion to the moves out of it; one that
     none leads out of, to all pages of its site.  Rounds go on until no page can
-    be off by more than ``precision`` of its importance.
+    be off by more than ``precision`` of its importance.  They know pages by number.
     """
-    views = viewed_pages(events)
     following = F.lead("page").over(
         Window.partitionBy(*VISIT).orderBy("ts", "event_id"))
-    moves = (views.withColumn("to", following)
-             .where(F.col("to") != F.col("page"))
-             .groupBy("property_id", "page", "to").count())
-    out = Window.partitionBy("property_id", "page")
-    moves = moves.withColumn("share", F.col("count") / F.sum("count").over(out)) \
-        .drop("count").checkpoint()
-    pages = views.groupBy("property_id", "page").agg(
-        F.count("*").alias("page_views"))
-    size = pages.groupBy("property_id").agg(F.count("*").alias("_pages"))
-    pages = (pages.join(size, "property_id")
-             .join(moves.select("property_id", "page").distinct()
-                   .withColumn("_leads", F.lit(True)), ["property_id", "page"],
-                   "left").checkpoint())
+    steps = _stored(viewed_pages(events).withColumn("to", following)
+                    .groupBy("property_id", "page", "to").count(), "page-moves")
+    leads = F.coalesce(F.col("to") != F.col("page"), F.lit(False))
+    named = steps.groupBy("property_id", "page").agg(
+        F.sum("count").alias("page_views"),
+        F.sum(F.when(leads, F.col("count"))).alias("_out"))
+    named = _stored(named.withColumn("id", F.monotonically_increasing_id()), "pages")
+    size = named.groupBy("property_id").agg(F.count("*").alias("_pages"))
+    moves = (steps.where(leads)
+             .join(named.select("property_id", "page", "id", "_out"),
+                   ["property_id", "page"])
+             .join(named.select("property_id", F.col("page").alias("to"),
+                                F.col("id").alias("to_id")), ["property_id", "to"])
+             .select("id", "to_id", (F.col("count") / F.col("_out")).alias("share"))
+             .repartition("id").checkpoint())
+    pages = (named.join(size, "property_id")
+             .select("property_id", "id", "_pages",
+                     F.col("_out").isNotNull().alias("_leads"))
+             .repartition("id").checkpoint())
     weights = pages.withColumn("importance", 1 / F.col("_pages"))
     while True:
-        given = (weights.join(moves, ["property_id", "page"])
-                 .groupBy("property_id", F.col("to").alias("page"))
+        given = (weights.join(moves, "id").groupBy(F.col("to_id").alias("id"))
                  .agg(F.sum(F.col("importance") * F.col("share"))
                       .alias("_given")))
         ends = weights.groupBy("property_id").agg(
-            F.sum(F.when(F.col("_leads").isNull(), F.col("importance"))
+            F.sum(F.when(~F.col("_leads"), F.col("importance"))
                   .otherwise(0.0)).alias("_ends"))
         importance = ((1 - damping) / F.col("_pages") + damping * (
             F.coalesce("_given", F.lit(0.0)) + F.col("_ends") / F.col("_pages")))
         weights = (weights.withColumnRenamed("importance", "_before")
-                   .join(given, ["property_id", "page"], "left")
+                   .join(given, "id", "left")
                    .join(ends, "property_id")
                    .withColumn("importance", importance)
                    .select(*pages.columns, "importance",
@@ -141,6 +154,7 @@ def page_importance(events: DataFrame, damping: float = DAMPING,
             .agg(F.max("left")).first()[0])
         weights = weights.drop("_change")
         if left is None or left <= precision:
-            return weights.select("property_id",
-                                  page_path(F.col("page")).alias("page_path"),
-                                  "page_views", "importance")
+            return (weights.select("id", "importance").join(named, "id")
+                    .select("property_id",
+                            page_path(F.col("page")).alias("page_path"),
+                            "page_views", "importance"))

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from siteledger.operators.page_flow import frequent_page_paths, page_importance
+from siteledger.operators.page_flow import (frequent_page_paths,
+                                            page_importance, viewed_pages)
 
 from visits import frame, random_log, visits_of
 
@@ -18,6 +19,13 @@ def pages_of(rows):
     return sites
 
 
+def test_page_views_move_without_traffic_dimensions(spark, scratch):
+    frame(spark, random_log(3, count=30)).write.parquet(scratch)
+    events = spark.read.parquet(scratch)
+    plan = viewed_pages(events)._jdf.queryExecution().executedPlan().toString()
+    assert "page_path" in plan and "campaign" not in plan and "country" not in plan
+
+
 @pytest.mark.parametrize("share", [0.001, 0.01])
 def test_frequent_paths_equal_a_count_of_all_runs(spark, share):
     rows = random_log(21, count=900, users=8)
