@@ -15,6 +15,8 @@ VISIT = [*VISITOR, "session_start"]
 FREQUENT_SHARE = 0.001
 #: Chance that a visitor goes on from a page instead of starting anew.
 DAMPING = 0.85
+#: Page views of a visit that are kept in one row; longer visits take several.
+PIECE = 200
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -41,64 +43,76 @@ def page_path(page: Column) -> Column:
     return F.when(page != "none", F.substring(page, 2, 2 ** 31 - 1))
 
 
-def frequent_page_paths(events: DataFrame,
-                        share: float = FREQUENT_SHARE) -> DataFrame:
+def visited_pages(places: DataFrame, piece: int) -> DataFrame:
+    """The pages of each visit in order, in rows of ``piece`` places.
+
+    A row of a long visit goes on with the pages of the next one, so that every path
+    of up to ``piece + 1`` pages lies whole in the row in which it begins.  ``visit``
+    tells the rows of a long visit, and is NULL where a visit has one row only.
+    """
+    number = F.floor((F.col("place") - 1) / piece)
+    rows = F.when(number > 0, F.array(number - 1, number)).otherwise(F.array(number))
+    pages = F.transform(F.array_sort(F.collect_list(F.struct("place", "page"))),
+                        lambda view: view["page"])
+    return (places.withColumn("piece", F.explode(rows))
+            .groupBy(*VISIT, "piece").agg(pages.alias("pages"))
+            .select("property_id", "piece", "pages", F.when(
+                (F.col("piece") > 0) | (F.size("pages") > piece),
+                F.struct("user_id", "session_start")).alias("visit")))
+
+
+def frequent_page_paths(events: DataFrame, share: float = FREQUENT_SHARE,
+                        piece: int = PIECE) -> DataFrame:
     """Runs of pages that many visits view one after another.
 
     Paths grow level by level.  A path can only be frequent if the paths without
-    its first and without its last page are, so each level joins neighbouring
-    places of frequent paths and drops all others.  Places hold a number for the
-    path, not the path itself.
+    its first and without its last page are, so each level counts only such paths.
+    Visits are stored with their pages in order, and counts add up where the visits
+    are read: only counts move between tasks.  The frequent paths of one length are
+    sent to every task; a site has at most its page views per visit, divided by
+    ``share``, of them.
     """
-    views = viewed_pages(events)
     in_order = Window.partitionBy(*VISIT).orderBy("ts", "event_id")
     changed = F.coalesce(F.lag("page").over(in_order) != F.col("page"),
                          F.lit(True))
-    visits = views.groupBy("property_id").agg(
-        F.count_distinct("user_id", "session_start").alias("_visits"))
-    places = (views.withColumn("_changed", changed).where("_changed")
+    places = (viewed_pages(events).withColumn("_changed", changed)
+              .where("_changed")
               .withColumn("place", F.row_number().over(in_order))
-              .select(*VISIT, "place", "page").checkpoint())
-
-    def frequent(rows: DataFrame, parts: list[str]) -> DataFrame:
-        count = F.count_distinct("user_id", "session_start")
-        return (rows.groupBy("property_id", *parts).agg(count.alias("visits"))
-                .where("visits >= 2").join(visits, "property_id")
-                .withColumn("share", F.col("visits") / F.col("_visits"))
-                .where(F.col("share") >= share)
-                .withColumn("id", F.monotonically_increasing_id())
-                .drop("_visits").checkpoint())
-
-    paths = frequent(places, ["page"]).withColumn("path", F.array("page"))
-    places = places.join(paths.select("property_id", "page", "id"),
-                         ["property_id", "page"]).drop("page").checkpoint()
-    found = []
-    by_place = Window.partitionBy(*VISIT).orderBy("place")
-    while True:
-        pairs = (places.withColumn("next", F.lead("id").over(by_place))
-                 .withColumn("_at", F.lead("place").over(by_place))
-                 .where(F.col("_at") == F.col("place") + 1).drop("_at"))
-        longer = frequent(pairs.withColumnRenamed("id", "head"),
-                          ["head", "next"])
-        if longer.isEmpty():
-            break
-        heads = paths.select(F.col("id").alias("head"), "path")
-        tails = paths.select(F.col("id").alias("next"),
-                             F.element_at("path", -1).alias("_last"))
-        places = (pairs.withColumnRenamed("id", "head")
-                  .join(longer.select("property_id", "head", "next", "id"),
-                        ["property_id", "head", "next"])
-                  .select(*VISIT, "place", "id").checkpoint())
-        paths = (longer.join(heads, "head").join(tails, "next")
-                 .withColumn("path", F.array_append("path", F.col("_last")))
-                 .select("property_id", "path", "visits", "share", "id")
-                 .checkpoint())
-        found.append(paths)
-    result = paths.where(F.lit(False)).select("property_id", "path", "visits",
-                                              "share")
-    for level in found:
-        result = result.union(level.select(*result.columns))
-    return result.withColumn("path", F.transform("path", page_path))
+              .select(*VISIT, "place", "page"))
+    visits = _stored(visited_pages(places, piece), "visited-pages")
+    totals = visits.where("piece = 0").groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("_visits"))
+
+    def frequent(length: int, shorter: DataFrame | None) -> DataFrame:
+        starts = F.sequence(F.lit(1), F.least(
+            F.lit(piece), F.size("pages") - (length - 1)))
+        rows = visits.where(F.size("pages") >= length).select(
+            "property_id", "visit", F.explode(F.array_distinct(F.transform(
+                starts, lambda at: F.slice("pages", at, length)))).alias("path"))
+        if shorter is not None:
+            for first in (1, 2):
+                rows = rows.withColumn("part", F.slice("path", first, length - 1)) \
+                    .join(F.broadcast(shorter.select(
+                        "property_id", F.col("path").alias("part"))),
+                        ["property_id", "part"], "left_semi").drop("part")
+        count = F.count_if(F.col("visit").isNull()) + F.count_distinct("visit")
+        found = (rows.groupBy("property_id", "path").agg(count.alias("visits"))
+                 .where("visits >= 2").join(totals, "property_id")
+                 .withColumn("share", F.col("visits") / F.col("_visits"))
+                 .where(F.col("share") >= share).drop("_visits"))
+        return _stored(found, "frequent-paths")
+
+    paths, length = frequent(1, None), 1
+    result = paths.where(F.lit(False))
+    while not paths.isEmpty():
+        length += 1
+        if length > piece + 1:
+            piece *= 2
+            visits = _stored(visited_pages(places, piece), "visited-pages")
+        paths = frequent(length, paths)
+        result = result.union(paths)
+    return result.select("property_id", F.transform("path", page_path).alias("path"),
+                         "visits", "share")
 
 
 def page_importance(events: DataFrame, damping: float = DAMPING,

@@ -26,6 +26,18 @@ def test_page_views_move_without_traffic_dimensions(spark, scratch):
     assert "page_path" in plan and "campaign" not in plan and "country" not in plan
 
 
+def test_paths_of_long_visits_are_whole_and_count_once(spark):
+    rows = random_log(23, count=300)
+    # A made-up robot walks the same long route on two days.
+    rows += [rows[0] | {"event_id": 7000 + 100 * day + i, "user_id": 77, "is_page_view": True, "property_id": 1,
+                        "page_path": f"/{i % 3}", "ts": rows[0]["ts"].replace(day=2 + day, hour=3, minute=i)}
+             for day in range(2) for i in range(9)]
+    events = frame(spark, rows).checkpoint()
+    whole, cut = ({(r["property_id"], tuple(r["path"]), r["visits"], r["share"])
+                   for r in frequent_page_paths(events, piece=piece).collect()} for piece in (200, 2))
+    assert cut == whole and max(len(path) for _, path, *_ in cut) == 9
+
+
 @pytest.mark.parametrize("share", [0.001, 0.01])
 def test_frequent_paths_equal_a_count_of_all_runs(spark, share):
     rows = random_log(21, count=900, users=8)
