@@ -9,6 +9,8 @@ The four daily reports are presets of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,7 +130,9 @@ def _event_rows(events: DataFrame, dimensions: list[str], parts: list[str],
                 buckets: DataFrame | None) -> DataFrame:
     """Distinct events with report_date and the columns a report needs.
 
-    Session dimensions are those of the event's session.
+    Session dimensions are those of the event's session.  Otherwise events are dealt
+    out once by visitor and date, those of unknown visitors by ``_deal`` as well, and
+    copies meet there.
     """
     columns = {"property_id", "user_id", "ts", *(_EVENT_INPUT[p] for p in parts
                                                  if p in _EVENT_INPUT)}
@@ -137,9 +141,33 @@ def _event_rows(events: DataFrame, dimensions: list[str], parts: list[str],
         rows = attribute_sessions(events, buckets, sorted(columns))
         rows = rows.withColumnsRenamed({f"session_{DIMENSIONS[d]}": DIMENSIONS[d]
                                         for d in SESSION_DIMENSIONS})
-    else:
-        rows = distinct_events(events, sorted(columns))
-    return rows.withColumn("report_date", utc_date("ts"))
+        return rows.withColumn("report_date", utc_date("ts"))
+    dealt = ["property_id", "user_id", "report_date", "_deal"]
+    deal = F.when(F.col("user_id").isNull(), F.col("event_id") % 1000)
+    return distinct_events(
+        events.withColumn("report_date", utc_date("ts")).withColumn("_deal", deal)
+        .repartition(*dealt), sorted(columns - {"ts"} | set(dealt)))
+
+
+def _summed(rows: DataFrame, keys: list[str],
+            partials: dict[str, Callable[[], Column]]) -> DataFrame:
+    """The partial aggregates ``_p_<name>`` of each group.
+
+    Rows are first summed up for each visitor, whose rows mostly lie in one task
+    already.  Visitors then need only be counted, and few rows move.
+    """
+    within = [c for c in ("report_date", "_deal") if c in rows.columns]
+    by_visitor = rows.groupBy(*dict.fromkeys([*keys, "user_id", *within])).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[part().alias(f"_p_{name}") for name, part in partials.items()
+          if name != "users"])
+    once = set(within) <= {*keys, "_deal"}
+    users = F.count("user_id") if once else F.count_distinct("user_id")
+    kinds = {f.name: f.dataType for f in by_visitor.schema}
+    return by_visitor.groupBy(*keys).agg(*[
+        users.alias("_p_users") if name == "users" else
+        F.sum(f"_p_{name}").cast(kinds[f"_p_{name}"]).alias(f"_p_{name}")
+        for name in partials])
 
 
 def run_report(events: DataFrame, dimensions: list[str], metrics: list[str],
@@ -168,8 +196,7 @@ def run_report(events: DataFrame, dimensions: list[str], metrics: list[str],
         counted = counted if where is None else counted.where(where)
         rows = _event_rows(counted, dimensions, needed, buckets)
     keys = ["property_id"] + [DIMENSIONS[d] for d in dimensions]
-    agg = rows.groupBy(*keys).agg(*[partials[p]().alias(f"_p_{p}")
-                                    for p in needed])
+    agg = _summed(rows, keys, {p: partials[p] for p in needed})
     return agg.select(*keys, *[catalogue[m][2]().alias(catalogue[m][0])
                                for m in metrics])
 

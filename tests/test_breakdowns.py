@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import pytest
 
+import visits
 from siteledger.operators import reports
 from siteledger.schemas import WEB_EVENTS
 
@@ -113,3 +114,10 @@ def test_landing_pages_match_brute_force(frame):
 def test_landing_page_cannot_mix_with_event_metrics(frame):
     with pytest.raises(ValueError):
         reports.run_report(frame, ["landingPage"], ["eventCount"])
+
+
+def test_visitors_are_counted_where_their_events_lie(spark):
+    for report in (reports.events_report, reports.pages_report):
+        plan = report(visits.frame(spark, visits.random_log(5, count=30)))._jdf.queryExecution().executedPlan().toString()
+        # Events move once, and then the sums of each group.
+        assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
