@@ -86,3 +86,12 @@ def test_quarantine_reasons(landed):
     assert got == [(2, 1, "bad_integer"), (3, 1, "missing_metric"),
                    (5, 1, "duplicate_key"), (5, 2, "duplicate_key"),
                    (10, 1, "bad_date"), (11, 1, "bad_integer")]
+
+
+def test_responses_are_checked_without_comparing_them_whole(spark):
+    twice = response(1, "events", T, [(["20240301", "view"], ["3", "2"]), (["20240301", "view"], ["1", "1"]),
+                                      (["20240302", "view"], ["x", "1"]), (["20240303", "view"], ["1", "1"])])
+    found = parse.validate_responses(responses_frame(spark, [twice, twice]))
+    assert sorted((r.row_index, r.reason) for r in found.collect()) == [
+        (1, "duplicate_key"), (2, "duplicate_key"), (3, "bad_integer")]
+    assert "first(rows" not in found._jdf.queryExecution().executedPlan().toString()
