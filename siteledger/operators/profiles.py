@@ -86,9 +86,9 @@ def update_profiles(spark: SparkSession, root: str, arrivals: DataFrame,
                           dimensions=["source"]).select(
         *BUCKET, "_first", "_last_ts", "_page_views", "_revenue")
     with kept_buckets(spark, f"{root}/visitor_buckets", news.schema) as kept:
-        (news.repartition(FOLDS, *VISITOR)
-         .withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(kept))
+        # A named partition leaves all others alone, whatever the session's settings.
+        spark.sql(f"INSERT OVERWRITE TABLE {kept} PARTITION (run_date = DATE '{run_date}') "
+                  "SELECT * FROM {news}", news=news.repartition(FOLDS, *VISITOR))
         # Runs come in date order, so later partitions only exist in a new replay.
         known = spark.table(kept).where(F.col("run_date") <= F.lit(run_date))
         seen = spark.table(kept).where(F.col("run_date") == F.lit(run_date)) \

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from siteledger.operators.profiles import (added_up, kept_buckets,
-                                           update_profiles, visitor_profiles)
+                                           read_profiles, update_profiles,
+                                           visitor_profiles)
 from siteledger.plans import runs
 
 from visits import frame, random_log, visits_of
@@ -48,3 +49,16 @@ def test_kept_buckets_are_not_moved_again(spark, scratch):
         assert found.count() > 0
         assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert not spark.catalog.tableExists(kept)
+
+
+def test_runs_keep_earlier_dates_whatever_the_session_overwrites(spark, scratch):
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before, rows = spark.conf.get(setting), random_log(43, count=2)[:1]
+    spark.conf.set(setting, "static")
+    try:
+        for day in (1, 2, 2):
+            event = rows[0] | {"event_id": day, "user_id": 5, "ts": rows[0]["ts"].replace(day=day)}
+            update_profiles(spark, scratch, frame(spark, [event]), dt.date(2024, 3, day))
+        assert [r.visits for r in read_profiles(spark, scratch).collect()] == [2]
+    finally:
+        spark.conf.set(setting, before)
